@@ -167,3 +167,350 @@ def member_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.category_codes(members.member_day_features(tables.read_member_days(spark, data_dir)))
+
+
+# Missions ------------------------------------------------------------------------------------
+
+def missions(spark: SparkSession, data_dir: str, require_device: bool = False) -> DataFrame:
+    from churnwise.operators.missions import clean_missions as clean
+
+    return clean(tables.read_goal_missions(spark, data_dir), require_device)
+
+
+def clean_missions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missions(spark, data_dir)
+
+
+def mission_posting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.missions import mission_posting_lag as lag
+
+    return lag(missions(spark, data_dir))
+
+
+def late_mission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.missions import late_mission_audit as audit
+
+    return audit(missions(spark, data_dir))
+
+
+def member_drilldown(spark: SparkSession, data_dir: str, party_id: int = 6709966592) -> DataFrame:
+    from churnwise.operators.missions import member_drilldown as drill
+
+    return drill(missions(spark, data_dir), party_id)
+
+
+def daily_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.missions import daily_points as points
+
+    return points(missions(spark, data_dir))
+
+
+def mission_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.missions import mission_gap_days as gaps
+
+    return gaps(missions(spark, data_dir))
+
+
+# Sessions ------------------------------------------------------------------------------------
+
+def _clean_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.clean_pages(tables.read_page_codes(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators import sessions
+
+    return sessions.session_summary(valid_views(spark, data_dir, "resplit"))
+
+
+def session_category_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators import sessions
+
+    return sessions.session_category_visits(valid_views(spark, data_dir, "resplit"), _clean_pages(spark, data_dir))
+
+
+def session_category_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators import sessions
+
+    return sessions.session_category_dwell(valid_views(spark, data_dir, "resplit"), _clean_pages(spark, data_dir))
+
+
+def session_exit_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators import sessions
+
+    return sessions.session_exit_category(valid_views(spark, data_dir, "resplit"), _clean_pages(spark, data_dir))
+
+
+def drop_uncategorised_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators import sessions
+
+    return sessions.drop_uncategorised_sessions(valid_views(spark, data_dir, "resplit"), _clean_pages(spark, data_dir))
+
+
+def uncategorised_session_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators import sessions
+
+    return sessions.uncategorised_session_keys(valid_views(spark, data_dir, "resplit"), _clean_pages(spark, data_dir))
+
+
+def session_gap_days(spark: SparkSession, data_dir: str, span_months: bool = False) -> DataFrame:
+    from churnwise.operators import sessions
+
+    summary = sessions.session_summary(valid_views(spark, data_dir, "resplit"))
+    return sessions.session_gap_days(summary, span_months).select(
+        "party_id", "month", "session_id", "session_date", "gap_days")
+
+
+def behaviour_with_class(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,
+                         end: str = labels.LABEL_END) -> DataFrame:
+    from churnwise.operators import sessions
+    from churnwise.operators.events import views_in_months
+
+    views = views_in_months(valid_views(spark, data_dir, "resplit"), start, end)
+    return sessions.session_behaviour_with_class(views, _clean_pages(spark, data_dir), churn_label_table(spark, data_dir))
+
+
+def session_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour_with_class(spark, data_dir).drop("class")
+
+
+def session_feature_table(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,
+                          end: str = labels.LABEL_END) -> DataFrame:
+    from churnwise.operators import sessions
+    from churnwise.operators.missions import daily_points as points
+
+    return sessions.session_features(
+        behaviour_with_class(spark, data_dir, start, end),
+        members.member_day_features(tables.read_member_days(spark, data_dir)),
+        points(missions(spark, data_dir)))
+
+
+def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_feature_table(spark, data_dir)
+
+
+def attach_member_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators import sessions
+
+    joined = sessions.attach_member_day(session_behaviour(spark, data_dir),
+                                        members.member_day_features(tables.read_member_days(spark, data_dir)))
+    return joined.select("party_id", "month", "session_id", "session_date", *sessions.MEMBER_DAY_COLUMNS,
+                         "gender_cd", "push_alarm_yn")
+
+
+def attach_daily_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators import sessions
+    from churnwise.operators.missions import daily_points as points
+
+    with_day = sessions.attach_member_day(session_behaviour(spark, data_dir),
+                                          members.member_day_features(tables.read_member_days(spark, data_dir)))
+    joined = sessions.attach_daily_points(with_day, points(missions(spark, data_dir)))
+    return joined.select("party_id", "month", "session_id", "session_date", "goal_rate", "points")
+
+
+def session_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators import sessions
+
+    return sessions.session_frequency(session_behaviour(spark, data_dir))
+
+
+# User-month features and cohorts -------------------------------------------------------------
+
+def pages_per_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.user_features import pages_per_session as pps
+
+    return pps(valid_views(spark, data_dir), snapshot(spark, data_dir), churn_label_table(spark, data_dir))
+
+
+def pages_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_per_session_table(spark, data_dir)
+
+
+def user_month_features(spark: SparkSession, data_dir: str, depth: int = 1) -> DataFrame:
+    from churnwise.operators.user_features import user_month_features as umf
+
+    return umf(valid_views(spark, data_dir), tables.read_page_codes(spark, data_dir), snapshot(spark, data_dir),
+               churn_label_table(spark, data_dir), depth)
+
+
+def page_monthly_uv_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.user_features import page_monthly_uv as uv
+
+    return uv(valid_views(spark, data_dir), snapshot(spark, data_dir), tables.read_page_codes(spark, data_dir))
+
+
+def page_monthly_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_monthly_uv_table(spark, data_dir)
+
+
+def approx_page_monthly_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.user_features import approx_page_monthly_uv as approx
+
+    return approx(valid_views(spark, data_dir), snapshot(spark, data_dir), tables.read_page_codes(spark, data_dir))
+
+
+def drop_low_traffic_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.events import views_in_months
+    from churnwise.operators.user_features import COHORT_END, COHORT_START, uninsured_views
+    from churnwise.operators.user_features import drop_low_traffic_pages as drop
+
+    views = uninsured_views(views_in_months(valid_views(spark, data_dir), COHORT_START, COHORT_END), snapshot(spark, data_dir))
+    with_cats = views.join(pages.page_lookup(tables.read_page_codes(spark, data_dir)), "page_cd", "left")
+    kept = drop(with_cats, page_monthly_uv_table(spark, data_dir))
+    return kept.select("party_id", "month", "session_id", "ts_full", "page_cd", "dwell", "cat1", "cat2")
+
+
+def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import cohort_views
+
+    return cohort_views(valid_views(spark, data_dir), snapshot(spark, data_dir), tables.read_page_codes(spark, data_dir),
+                        churn_label_table(spark, data_dir))
+
+
+def category_mean_page_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import category_mean_page_uv as cmpu
+
+    return cmpu(valid_views(spark, data_dir), snapshot(spark, data_dir), tables.read_page_codes(spark, data_dir))
+
+
+def page_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import page_filter_report as report
+
+    return report(page_monthly_uv_table(spark, data_dir), tables.read_page_codes(spark, data_dir))
+
+
+def page_uv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import page_uv_histogram as hist
+
+    return hist(page_monthly_uv_table(spark, data_dir))
+
+
+def class_category_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import class_category_uv as ccu
+
+    return ccu(_cohort(spark, data_dir))
+
+
+def class_uv_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import class_uv_normalise as norm
+
+    return norm(class_category_uv(spark, data_dir))
+
+
+def class_exit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import class_exit_share as ces
+
+    return ces(_cohort(spark, data_dir))
+
+
+def class_category_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import class_category_dwell as ccd
+
+    return ccd(_cohort(spark, data_dir), page_monthly_uv_table(spark, data_dir))
+
+
+def class_session_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import class_session_length_stats as stats
+
+    return stats(pages_per_session_table(spark, data_dir))
+
+
+def approx_session_length_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import approx_session_length_quartiles as approx
+
+    return approx(pages_per_session_table(spark, data_dir))
+
+
+def class_session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import class_session_length_histogram as hist
+
+    return hist(pages_per_session_table(spark, data_dir))
+
+
+def histogram_row_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.cohorts import histogram_row_zscore as z
+
+    return z(class_session_length_histogram(spark, data_dir))
+
+
+def _metric_table(spark: SparkSession, data_dir: str, metric: str, for_contrast: bool):
+    if metric == "uv":
+        return (class_uv_normalise(spark, data_dir), "z") if for_contrast else (class_category_uv(spark, data_dir), "uv")
+    if metric == "exit":
+        return class_exit_share(spark, data_dir), "share"
+    if metric == "dwell":
+        return class_category_dwell(spark, data_dir), "dwell"
+    raise ValueError("metric is uv, exit or dwell")
+
+
+def class_top_categories(spark: SparkSession, data_dir: str, metric: str = "uv", k: int = 10) -> DataFrame:
+    from churnwise.operators.cohorts import class_top_categories as top
+
+    table, column = _metric_table(spark, data_dir, metric, False)
+    return top(table, metric, column, k)
+
+
+def class_contrast(spark: SparkSession, data_dir: str, metric: str = "uv") -> DataFrame:
+    from churnwise.operators.cohorts import class_contrast as contrast
+
+    table, column = _metric_table(spark, data_dir, metric, True)
+    return contrast(table, metric, column)
+
+
+def cohort_report(spark: SparkSession, data_dir: str, start: str = "2020-06", end: str = "2020-08") -> DataFrame:
+    """All cohort tables of the range stacked in long form: table, class, category, key, value."""
+    from churnwise.operators.cohorts import cohort_tables
+
+    from churnwise.plans.report import stack_tables
+
+    tables_ = cohort_tables(valid_views(spark, data_dir), snapshot(spark, data_dir), tables.read_page_codes(spark, data_dir),
+                            churn_label_table(spark, data_dir), pages_per_session_table(spark, data_dir), start, end)
+    return stack_tables(tables_)
+
+
+# Checks, catalogue and model inputs ----------------------------------------------------------
+
+def join_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.quality import join_cardinality_check as check
+
+    return check(valid_views(spark, data_dir), tables.read_page_codes(spark, data_dir), snapshot(spark, data_dir))
+
+
+def profile_columns(spark: SparkSession, data_dir: str, table: str = "app_log") -> DataFrame:
+    from churnwise.operators.quality import profile_columns as profile
+
+    return profile(tables.read_table(spark, data_dir, table))
+
+
+def round_and_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from churnwise.functions.columns import ceil_bin, round_half_even
+
+    values = tables.read_app_log(spark, data_dir).where(F.col("sty_tms").isNotNull()).select("sty_tms").distinct()
+    return values.select("sty_tms", round_half_even("sty_tms", 1).alias("round1"), round_half_even("sty_tms", 2).alias("round2"),
+                         ceil_bin("sty_tms").alias("bin"))
+
+
+def feature_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.features import feature_catalogue as catalogue
+
+    return catalogue(_clean_pages(spark, data_dir))
+
+
+def session_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.features import session_sequences as seqs
+
+    return seqs(session_feature_table(spark, data_dir))
+
+
+def scale_features(spark: SparkSession, data_dir: str, mode: str = "standard") -> DataFrame:
+    from churnwise.operators.features import scale_features as scale
+
+    return scale(session_feature_table(spark, data_dir), mode)
+
+
+def chronological_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.features import chronological_folds as folds
+
+    return folds(churn_label_table(spark, data_dir))
