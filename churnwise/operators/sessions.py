@@ -159,14 +159,17 @@ def attach_daily_points(sessions: DataFrame, points: DataFrame) -> DataFrame:
         "goal_rate", F.coalesce(F.col("goal_rate"), F.lit(0.0)))
 
 
-def session_features(behaviour_with_class: DataFrame, member_day_features: DataFrame, points: DataFrame) -> DataFrame:
+def session_features(behaviour_with_class: DataFrame, member_day_features: DataFrame, points: DataFrame,
+                     codes: DataFrame | None = None) -> DataFrame:
     """The monthly session training table: behaviour, that day's member state, points, coded demographics, class.
 
-    Gender and push-consent codes are fitted once over all output rows of the run.
+    Gender and push-consent codes are fitted once over all output rows of the run, or taken from
+    ``codes`` (a ``category_codes`` table) so that month-by-month runs share one coding.
     """
     with_day = attach_member_day(behaviour_with_class, member_day_features)
     with_points = attach_daily_points(with_day, points)
-    codes = category_codes(with_points)
+    if codes is None:
+        codes = category_codes(with_points)
     coded = apply_category_codes(with_points, codes, "gender_cd", "gender_code")
     coded = apply_category_codes(coded, codes, "push_alarm_yn", "push_code")
     return coded.select(*BEHAVIOUR_COLUMNS, *MEMBER_DAY_COLUMNS, "points", "gender_code", "push_code", "class")

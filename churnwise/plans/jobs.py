@@ -514,3 +514,121 @@ def chronological_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwise.operators.features import chronological_folds as folds
 
     return folds(churn_label_table(spark, data_dir))
+
+
+# Files, monthly outputs and the model --------------------------------------------------------
+
+def scan_month_range(spark: SparkSession, data_dir: str, start: str = "2020-06", end: str = "2020-08") -> DataFrame:
+    from churnwise.sources.scans import scan_month_range as scan
+
+    return scan(tables.read_app_log(spark, data_dir), start, end)
+
+
+def scan_lookback(spark: SparkSession, data_dir: str, current: str = "2020-12", count: int = 4,
+                  floor: str = "2020-01") -> DataFrame:
+    from churnwise.sources.scans import scan_lookback as scan
+
+    return scan(tables.read_app_log(spark, data_dir), current, count, floor)
+
+
+def scan_missions_with_previous(spark: SparkSession, data_dir: str, month: str = "2020-06",
+                                first_month: str = "2020-01") -> DataFrame:
+    from churnwise.sources.scans import scan_missions_with_previous as scan
+
+    return scan(tables.read_goal_missions(spark, data_dir), month, first_month)
+
+
+def _ingest(spark: SparkSession, data_dir: str, name: str):
+    from churnwise.session import new_run_dir
+    from churnwise.sources import ingest
+
+    steps = {
+        "app_log": (ingest.ingest_app_log, ingest.APP_LOG_TYPED),
+        "member_days": (ingest.ingest_member_days, ingest.MEMBER_DAYS_TYPED),
+        "goal_missions": (ingest.ingest_goal_missions, ingest.GOAL_MISSIONS_TYPED),
+    }
+    run, schema = steps[name]
+    result = run(tables.read_table(spark, data_dir, name), new_run_dir(spark, f"ingest-{name}"))
+    return ingest.read_ingested(spark, result, schema)
+
+
+def ingest_app_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "app_log")
+
+
+def ingest_member_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "member_days")
+
+
+def ingest_goal_missions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "goal_missions")
+
+
+def write_monthly(spark: SparkSession, data_dir: str, rewrite_month: str = "2020-06") -> DataFrame:
+    """Writes all label months, then rewrites one month alone, and reads the dataset back."""
+    from pyspark.sql import functions as F
+
+    from churnwise.functions.dates import month_date
+    from churnwise.session import new_run_dir
+    from churnwise.sources.sinks import read_monthly
+    from churnwise.sources.sinks import write_monthly as write
+
+    path = new_run_dir(spark, "labels-monthly")
+    label_table = churn_label_table(spark, data_dir)
+    write(label_table, path)
+    write(label_table.where(F.col("month") == F.lit(month_date(rewrite_month))), path)
+    schema = "party_id bigint, class int, reward_expiry date, reward_status string, month date"
+    return read_monthly(spark, path, schema).select("party_id", "month", "class", "reward_expiry", "reward_status")
+
+
+def consolidate_months(spark: SparkSession, data_dir: str, start: str = "2020-01", end: str = "2021-02") -> DataFrame:
+    """Writes each month's wide user-month features with only that month's visited categories, then merges them."""
+    from pyspark.sql import functions as F
+
+    from churnwise.functions.dates import month_date, months_between
+    from churnwise.operators.user_features import user_month_features_wide
+    from churnwise.session import new_run_dir
+    from churnwise.sources.sinks import consolidate_paths
+
+    long_form = user_month_features(spark, data_dir).cache()
+    run = new_run_dir(spark, "monthly-wide")
+    paths = []
+    try:
+        for month in months_between(start, end):
+            rows = long_form.where(F.col("month") == F.lit(month_date(month)))
+            seen = sorted(r[0] for r in rows.where(F.col("visited") == 1).select("category").distinct().collect())
+            if not seen:
+                continue
+            path = f"{run}/month={month}"
+            user_month_features_wide(rows.where(F.col("category").isin(seen)), seen).write.parquet(path)
+            paths.append(path)
+    finally:
+        long_form.unpersist()
+    return consolidate_paths(spark, paths)
+
+
+def align_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table spread to one column per catalogue feature, padded and ordered by the catalogue."""
+    from churnwise.operators.features import align_feature_schema as align
+    from churnwise.operators.features import feature_catalogue as catalogue
+    from churnwise.operators.features import widen_sessions
+
+    cat = catalogue(_clean_pages(spark, data_dir)).orderBy("position").collect()
+    entries = [(r["block"], r["depth"], r["category"]) for r in cat]
+    wide = widen_sessions(session_feature_table(spark, data_dir), entries)
+    return align(wide, [r["name"] for r in cat])
+
+
+def resume_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.plans.backfill import backfill_session_features
+    from churnwise.session import new_run_dir
+
+    return backfill_session_features(spark, data_dir, new_run_dir(spark, "session-backfill"))
+
+
+def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.model import churn_classifier as classify
+
+    vocab = pages.category_vocabulary(tables.read_page_codes(spark, data_dir), 1)
+    return classify(user_month_features(spark, data_dir), vocab,
+                    members.member_day_features(tables.read_member_days(spark, data_dir)))
