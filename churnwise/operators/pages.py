@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import display_name
 
 WIDGET = "위젯"  # the catalogue's "widget" category name, at depth 1 or 2
-MAX_BROADCAST_PAGES = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_VOCABULARY = 5_000
 
 
@@ -59,14 +59,33 @@ def category_vocabulary(pages: DataFrame, depth: int) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+def category_vocabularies(pages: DataFrame) -> tuple[list[str], list[str]]:
+    """Both depths' vocabularies from one small job."""
+    both = pages.select(F.explode(F.array(
+        F.struct(F.lit(1).alias("depth"), F.col("menu_nm_1").alias("category")),
+        F.struct(F.lit(2).alias("depth"), F.col("menu_nm_2").alias("category")))).alias("c")).select("c.*")
+    rows = both.where(F.col("category").isNotNull()).distinct().limit(2 * MAX_VOCABULARY + 1).collect()
+    found = {1: [], 2: []}
+    for r in rows:
+        found[r["depth"]].append(r["category"])
+    if any(len(v) > MAX_VOCABULARY for v in found.values()):
+        raise ValueError(f"more than {MAX_VOCABULARY} categories at one depth")
+    return sorted(found[1]), sorted(found[2])
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (file sizes for a scan), read without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def page_lookup(pages: DataFrame) -> DataFrame:
-    """page_cd, cat1, cat2 for joining to views; broadcast when the catalogue is within the size limit.
+    """page_cd, cat1, cat2 for joining to views; broadcast when the catalogue's estimated size is within the limit.
 
     A code listed twice keeps one row (its smallest category pair), so a lookup never multiplies views.
     """
     pair = F.min(F.struct(F.col("menu_nm_1").alias("cat1"), F.col("menu_nm_2").alias("cat2"))).alias("pair")
     lookup = pages.groupBy("page_cd").agg(pair).select("page_cd", "pair.cat1", "pair.cat2")
-    if lookup.limit(MAX_BROADCAST_PAGES + 1).count() <= MAX_BROADCAST_PAGES:
+    if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return F.broadcast(lookup)
     return lookup
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.members import apply_category_codes, category_codes
 from churnwise.operators.missions import previous_day_gaps
-from churnwise.operators.pages import attach_page_categories, category_vocabulary
+from churnwise.operators.pages import attach_page_categories, category_vocabularies
 
 SESSION_KEY = ["party_id", "month", "session_id"]
 
@@ -85,7 +85,7 @@ def session_category_dwell(views: DataFrame, clean_pages: DataFrame) -> DataFram
 
 
 def _blocks(views: DataFrame, clean_pages: DataFrame) -> DataFrame:
-    vocab1, vocab2 = category_vocabulary(clean_pages, 1), category_vocabulary(clean_pages, 2)
+    vocab1, vocab2 = category_vocabularies(clean_pages)
     return session_aggregate(with_clean_categories(views, clean_pages), vocab1, vocab2)
 
 
@@ -131,7 +131,7 @@ def session_behaviour_with_class(views: DataFrame, clean_pages: DataFrame, label
     Sessions are aggregated first; the label join and the categorised filter then meet one row
     per session instead of every view.
     """
-    vocab1, vocab2 = category_vocabulary(clean_pages, 1), category_vocabulary(clean_pages, 2)
+    vocab1, vocab2 = category_vocabularies(clean_pages)
     sessions = session_aggregate(with_clean_categories(views, clean_pages), vocab1, vocab2)
     kept = sessions.where(F.col("has_cat1") & F.col("has_cat2")).drop("has_cat1", "has_cat2")
     labelled = kept.join(labels.select("party_id", "month", "class"), ["party_id", "month"], "inner")

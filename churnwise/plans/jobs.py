@@ -463,8 +463,16 @@ def cohort_report(spark: SparkSession, data_dir: str, start: str = "2020-06", en
 
     from churnwise.plans.report import stack_tables
 
-    tables_ = cohort_tables(valid_views(spark, data_dir), snapshot(spark, data_dir), tables.read_page_codes(spark, data_dir),
-                            churn_label_table(spark, data_dir), pages_per_session_table(spark, data_dir), start, end)
+    from churnwise.operators.events import views_in_months
+    from churnwise.session import materialize
+
+    views = materialize(views_in_months(valid_views(spark, data_dir), start, end), "cohort-views")
+    snap = materialize(snapshot(spark, data_dir), "cohort-snapshot")
+    label_table = materialize(labels.churn_labels(valid_views(spark, data_dir), snap), "cohort-labels")
+    from churnwise.operators.user_features import pages_per_session as pps
+
+    lengths = pps(views, snap, label_table, start, end)
+    tables_ = cohort_tables(views, snap, tables.read_page_codes(spark, data_dir), label_table, lengths, start, end)
     return stack_tables(tables_)
 
 

@@ -48,3 +48,15 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh sub-folder of the work folder, unique to this run."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once under the shared work folder and read it back, cutting its lineage.
+
+    Used where one intermediate feeds many results: each reads the stored table instead of
+    recomputing it, and a lost executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
