@@ -56,8 +56,11 @@ def clean_events(app_log: DataFrame, fmt: str = "compact", report: RowCountRepor
     complete = raw.na.drop(how="any", subset=required)
     if report is not None:
         complete = complete.observe(report.after, F.count(F.lit(1)).alias("rows"))
+    # The year test runs on the stored text: for a valid time it equals year(ts) == 1970, it is cheap,
+    # and it keeps the parser out of the filter that Catalyst pushes towards the scan.
+    kept = complete.where(~F.col("vst_dtm").startswith("1970") & (F.col(session_col) != UNTRACKED_SESSION))
     ts = strict_compact_timestamp("vst_dtm")
-    typed = complete.select(
+    typed = kept.select(
         "party_id",
         ts.alias("ts"),
         add_compact_millis(ts, "vst_dtm").alias("ts_full"),
@@ -69,8 +72,7 @@ def clean_events(app_log: DataFrame, fmt: str = "compact", report: RowCountRepor
         "tlcom_co_cd",
         "bounce_yn",
     )
-    valid = typed.where((F.year("ts") != 1970) & (F.col("session_id") != UNTRACKED_SESSION))
-    return valid.withColumn("month", F.trunc(F.to_date("ts"), "month")).withColumn("dt", F.to_date("ts"))
+    return typed.withColumn("month", F.trunc(F.to_date("ts"), "month")).withColumn("dt", F.to_date("ts"))
 
 
 def drop_invalid_events(app_log: DataFrame, session_col: str = "sesn_id") -> DataFrame:

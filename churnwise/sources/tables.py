@@ -18,8 +18,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the raw inputs (app_log, page_codes, member_days, goal_missions)."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one of the raw inputs (app_log, page_codes, member_days, goal_missions).
+
+    A delivery stored as a few large row groups scans in fewer tasks than the cluster has cores;
+    such a scan is spread round-robin over the default parallelism so that parsing and map-side
+    aggregation run in parallel. Tables of many files already scan in many tasks and are left alone.
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return spread_small_scan(df)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def read_app_log(spark: SparkSession, data_dir: str) -> DataFrame:
