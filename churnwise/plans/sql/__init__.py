@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what some jobs return, used to test them.
+"""SQL for DuckDB stating what some jobs return, used to test them.
 
 Each ``<query>.sql`` file reads the raw tables as views named app_log, page_codes, member_days
 and goal_missions.

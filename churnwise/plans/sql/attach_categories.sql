@@ -1,4 +1,4 @@
--- attach_categories: reference result of the job of the same name, over the raw tables.
+-- attach_categories: expected result of the job of the same name, computed from the raw tables.
 WITH valid_views AS (
     SELECT party_id,
            strptime(left(vst_dtm, 14), '%Y%m%d%H%M%S') AS ts,

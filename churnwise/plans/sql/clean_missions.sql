@@ -1,4 +1,4 @@
--- clean_missions: reference result of the job of the same name, over the raw tables.
+-- clean_missions: expected result of the job of the same name, computed from the raw tables.
 WITH missions_nulled AS (
     SELECT nullif(party_id, '#') AS party_id, nullif(p_event_apl_dte, '#') AS p_event_apl_dte,
            nullif(points_value, '#') AS points_value, nullif(points_effective_dte, '#') AS points_effective_dte

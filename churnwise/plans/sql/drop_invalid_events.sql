@@ -1,3 +1,3 @@
--- drop_invalid_events: reference result of the job of the same name, over the raw tables.
+-- drop_invalid_events: expected result of the job of the same name, computed from the raw tables.
 SELECT * FROM app_log
 WHERE NOT starts_with(vst_dtm, '1970') AND sesn_id IS DISTINCT FROM '#'

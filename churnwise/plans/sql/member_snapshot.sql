@@ -1,4 +1,4 @@
--- member_snapshot: reference result of the job of the same name, over the raw tables.
+-- member_snapshot: expected result of the job of the same name, computed from the raw tables.
 WITH snap_rows AS (
     SELECT * FROM member_days
     WHERE dt BETWEEN 20210301 AND 20210331 AND party_id IS NOT NULL AND mbr_scrb_dt IS NOT NULL

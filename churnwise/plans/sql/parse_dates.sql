@@ -1,4 +1,4 @@
--- parse_dates: reference result of the job of the same name, over the raw tables.
+-- parse_dates: expected result of the job of the same name, computed from the raw tables.
 SELECT party_id,
        CASE WHEN dt IS NULL OR dt = 99991231 THEN NULL ELSE CAST(strptime(CAST(dt AS VARCHAR), '%Y%m%d') AS DATE) END AS dt,
        CASE WHEN vtlt_age_eff_dt IS NULL OR vtlt_age_eff_dt = 99991231 THEN NULL ELSE CAST(strptime(CAST(vtlt_age_eff_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS assessed_on,

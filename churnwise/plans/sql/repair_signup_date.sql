@@ -1,4 +1,4 @@
--- repair_signup_date: reference result of the job of the same name, over the raw tables.
+-- repair_signup_date: expected result of the job of the same name, computed from the raw tables.
 WITH r AS (SELECT party_id, dt, mbr_scrb_dt, dt // 100 AS mm FROM member_days WHERE party_id IS NOT NULL),
 g AS (
     SELECT party_id, mm, bool_or(mbr_scrb_dt = 99991231) AS has_sentinel,

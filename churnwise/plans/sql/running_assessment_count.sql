@@ -1,4 +1,4 @@
--- running_assessment_count: reference result of the job of the same name, over the raw tables.
+-- running_assessment_count: expected result of the job of the same name, computed from the raw tables.
 WITH r AS (SELECT party_id, dt, vtlt_age_eff_dt, dt // 100 AS mm FROM member_days WHERE party_id IS NOT NULL)
 SELECT r.party_id, r.dt,
        CAST((SELECT count(DISTINCT x.vtlt_age_eff_dt) FROM r x

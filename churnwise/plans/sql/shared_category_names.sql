@@ -1,4 +1,4 @@
--- shared_category_names: reference result of the job of the same name, over the raw tables.
+-- shared_category_names: expected result of the job of the same name, computed from the raw tables.
 WITH clean AS (
     SELECT * FROM page_codes WHERE menu_nm_1 IS DISTINCT FROM '위젯' AND menu_nm_2 IS DISTINCT FROM '위젯'
 )

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows DuckDB computes from the raw tables."""
+"""Each job with expected-result SQL returns exactly the rows DuckDB computes from the raw tables."""
 
 from __future__ import annotations
 
