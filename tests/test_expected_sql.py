@@ -12,7 +12,7 @@ CASES = sorted(oracle_queries())
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, duck, sf001, name):
+def test_job_matches_expected_sql(spark, duck, sf001, name):
     actual = getattr(jobs, name)(spark, sf001)
     expected_sql = oracle_queries()[name]
     expected = duck.execute(expected_sql)
