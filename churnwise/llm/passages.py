@@ -165,10 +165,12 @@ def repeated_passages(texts: DataFrame, unit: str, length: int, index: Callable)
         texts.select("row_key", "text").mapInArrow(
             _emit_spans(unit, length), f"row_key {ROW_KEY}, low bigint, count int, anchor bigint, span bigint"),
         "spans")
-    frequent = spans.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
+    # Counts are stored before they are joined back, so that Spark can split a frequent anchor over tasks.
+    frequent = materialize(
+        spans.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor"), "frequent-anchors")
     shared = materialize(spans.join(frequent, "anchor"), "shared-spans")
-    different = shared.groupBy("anchor", "span").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row_key", "low", "count")).alias("one"))
+    different = materialize(shared.groupBy("anchor", "span").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row_key", "low", "count")).alias("one")), "different-spans")
     copied = shared.join(different.where("copies > 1").select("anchor", "span"), ["anchor", "span"]).select(
         "row_key", F.col("low").alias("start"), (F.col("low") + F.col("count") - 1 + length).alias("end"))
     mixed = different.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1").select("anchor")
