@@ -35,7 +35,7 @@ def usable(column: pa.Array, width: int | None = None) -> tuple[np.ndarray, np.n
         positive = sizes[sizes > 0]
         width = int(np.bincount(positive).argmax()) if len(positive) else 0
     rows = np.flatnonzero(sizes == width) if width else np.zeros(0, np.int64)
-    flat = column.take(pa.array(rows)).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+    flat = column.take(pa.array(rows)).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(rows), width)
     good = np.isfinite(flat).all(axis=1) & (flat != 0).any(axis=1) if len(rows) else np.zeros(0, bool)
     return rows[good], flat[good]
 

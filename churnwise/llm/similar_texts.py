@@ -163,8 +163,8 @@ def _cut_sets(words: int) -> Callable:
     return run
 
 
-def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set that it reaches over links between similar ones."""
+def links_between(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets are similar, each to itself included."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, shingle, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -185,9 +185,14 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     shared = shared.astype(np.int64)
     linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
     np.fill_diagonal(linked, True)
-    first = np.arange(len(sets))
+    return linked
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each set, the first set that it reaches over links."""
+    first = np.arange(len(linked), dtype=np.int32)
     while True:
-        lower = np.where(linked, first, len(sets)).min(axis=1)
+        lower = np.where(linked, first, np.int32(len(linked))).min(axis=1)
         lower = lower[lower]
         if (lower == first).all():
             return first
@@ -195,22 +200,31 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compare(percent: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(names: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-            first = similar(sets, percent)
-            return pa.RecordBatch.from_arrays([pa.array(np.array(names)[first]), pa.array(names, pa.int64())], ["a", "b"])
+    """Links within one block, or between two. What links sets of the same block is left to that block's own task."""
 
-        names, sets, current = [], [], None
+    def links(names: list[int], own: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+        linked, own = links_between(sets, percent), np.array(own)
+        first = first_reached(linked)
+        told = first != np.arange(len(first))
+        if own.min() != own.max():
+            told &= first_reached(linked & (own[:, None] == own)) == np.arange(len(first))
+        names = np.array(names)
+        return pa.RecordBatch.from_arrays([pa.array(names[first[told]]), pa.array(names[told])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, own, sets, current = [], [], [], None
         for batch in batches:
-            for group, name, shingles in zip(batch.column("group").to_pylist(), batch.column("set").to_pylist(), batch.column("shingles")):
+            columns = (batch.column(c).to_pylist() for c in ("group", "set", "own"))
+            for group, name, block, shingles in zip(*columns, batch.column("shingles")):
                 if group != current and names:
-                    yield links(names, sets)
-                    names, sets = [], []
+                    yield links(names, own, sets)
+                    names, own, sets = [], [], []
                 current = group
                 names.append(name)
+                own.append(block)
                 sets.append(np.frombuffer(shingles.as_buffer().to_pybytes(), np.uint64))
         if names:
-            yield links(names, sets)
+            yield links(names, own, sets)
 
     return run
 
@@ -241,7 +255,7 @@ def list_links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> D
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     compared = compared.dropDuplicates(["component", "set"]).withColumn("own", own).withColumn("other", other).withColumn(
         "group", F.concat_ws(" ", "component", F.least("own", "other"), F.greatest("own", "other")))
-    return compared.select("group", "set", "shingles").repartition("group").sortWithinPartitions("group", "set").mapInArrow(
+    return compared.select("group", "set", "own", "shingles").repartition("group").sortWithinPartitions("group", "set").mapInArrow(
         _compare(percent), "a bigint, b bigint")
 
 
