@@ -24,7 +24,7 @@ def try_compact_timestamp(c) -> Column:
     c = _col(c)
 
     def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).cast("int")
+        return F.substring(c, start, length).try_cast("int")
 
     made = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2))
     return F.when(c.rlike(COMPACT_TIME_PATTERN), made)
@@ -32,7 +32,7 @@ def try_compact_timestamp(c) -> Column:
 
 def add_compact_millis(ts: Column, c) -> Column:
     """Adds the last three digits of a 17-digit visit time to its seconds-precision time."""
-    return F.timestamp_add("MILLISECOND", F.substring(_col(c), 15, 3).cast("int"), ts)
+    return F.timestamp_add("MILLISECOND", F.substring(_col(c), 15, 3).try_cast("int"), ts)
 
 
 def strict_compact_timestamp(c, what: str = "vst_dtm") -> Column:
@@ -100,3 +100,9 @@ def months_between(start: str, end: str) -> list[str]:
         out.append(current)
         current = add_months(current, 1)
     return out
+
+
+def month_prefix_range(c, first: str, last: str) -> Column:
+    """Text that starts with a yyyyMM between two ``yyyy-MM`` months (inclusive), as a range that a scan can use."""
+    low, high = (m.replace("-", "")[:6] for m in (first, add_months(last, 1)))
+    return (_col(c) >= F.lit(low)) & (_col(c) < F.lit(high))

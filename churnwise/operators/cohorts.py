@@ -79,7 +79,7 @@ def class_exit_share(cohort: DataFrame) -> DataFrame:
 
     Sessions of labelled cohort views exit on their last view (ts_full, then page_cd); exits
     without cat1 are left out. Categories that are some exit's category in either class appear
-    for both classes, zero-filled.
+    for both classes, zero-filled; the share is null in a class without exits.
     """
     labelled = cohort.where(F.col("class").isNotNull())
     sessions = labelled.groupBy("party_id", "month", "session_id").agg(
@@ -89,7 +89,7 @@ def class_exit_share(cohort: DataFrame) -> DataFrame:
     grid = _class_category_grid(exits.select("cat1").distinct())
     filled = grid.join(exits, ["class", "cat1"], "left").withColumn("exits", F.coalesce("exits", F.lit(0)).cast("bigint"))
     total = F.sum("exits").over(Window.partitionBy("class"))
-    return filled.select("class", "cat1", "exits", (F.lit(100.0) * F.col("exits") / total).alias("share"))
+    return filled.select("class", "cat1", "exits", F.try_divide(F.lit(100.0) * F.col("exits"), total).alias("share"))
 
 
 def class_category_dwell(cohort: DataFrame, page_uv: DataFrame, threshold: float = TRAFFIC_THRESHOLD) -> DataFrame:

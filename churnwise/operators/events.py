@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise import schemas
 from churnwise.functions.columns import yes_no_int
-from churnwise.functions.dates import add_compact_millis, strict_compact_timestamp
+from churnwise.functions.dates import add_compact_millis, month_prefix_range, strict_compact_timestamp
 from churnwise.operators.pages import attach_page_categories
 
 UNTRACKED_SESSION = "#"
@@ -39,27 +39,28 @@ class RowCountReport:
         return {"rows_read": self.before.get["rows"], "rows_complete": self.after.get["rows"]}
 
 
-def clean_events(app_log: DataFrame, fmt: str = "compact", report: RowCountReport | None = None) -> DataFrame:
+def clean_events(app_log: DataFrame, fmt: str = "compact", report: RowCountReport | None = None,
+                 months: tuple[str, str] | None = None) -> DataFrame:
     """Valid views of the raw log in the compact (``sesn_id``/``sty_tms``) or re-split format.
 
     Drops rows with a null in any column the format uses, then 1970 visit times and the
     untracked session. A ``vst_dtm`` that is not a valid 17-digit time fails the job. Repeated
     rows stay repeated. ``ts`` has second precision; ``ts_full`` adds the milliseconds and is the
-    ordering time of the session operators.
+    ordering time of the session operators. ``months`` reads an inclusive ``yyyy-MM`` range only; it
+    reaches the scan as a range of the stored text, so files and row groups of other months are skipped.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown log format {fmt!r}")
     required, session_col, dwell_col = FORMATS[fmt]
-    raw = app_log
+    raw = app_log if months is None else app_log.where(month_prefix_range("vst_dtm", *months))
     if report is not None:
         raw = raw.observe(report.before, F.count(F.lit(1)).alias("rows"))
     complete = raw.na.drop(how="any", subset=required)
     if report is not None:
         complete = complete.observe(report.after, F.count(F.lit(1)).alias("rows"))
-    # The year test runs on the stored text: for a valid time it equals year(ts) == 1970, it is cheap,
-    # and it keeps the parser out of the filter that Catalyst pushes towards the scan.
-    kept = complete.where(~F.col("vst_dtm").startswith("1970") & (F.col(session_col) != UNTRACKED_SESSION))
     ts = strict_compact_timestamp("vst_dtm")
+    # One condition that Spark can't split, so that no row is dropped before its time has been checked.
+    kept = complete.where(~F.greatest(F.year(ts) == 1970, F.col(session_col) == UNTRACKED_SESSION))
     typed = kept.select(
         "party_id",
         ts.alias("ts"),
@@ -85,7 +86,7 @@ def drop_invalid_events(app_log: DataFrame, session_col: str = "sesn_id") -> Dat
 
 
 def views_in_months(views: DataFrame, start: str, end: str) -> DataFrame:
-    """Views whose visit month lies in the inclusive ``yyyy-MM`` range (pushed to the scan as a time range)."""
+    """Views whose visit month lies in the inclusive ``yyyy-MM`` range; give ``clean_events`` the range too to skip reading others."""
     from churnwise.functions.dates import add_months, month_date
 
     lo = month_date(start)
@@ -142,14 +143,20 @@ def resessionise_events(app_log: DataFrame, break_minutes: int = SESSION_BREAK_M
     starts after a gap of at least the break. ``new_sesn_id`` is ``sesn_id``, a dash and the
     segment number from 1; the untracked ``#`` and null sessions stay as they are. ``new_sty_tms``
     is the dwell, but 0 on a view followed by a break, since its dwell measured the break.
-    Rows with an invalid visit time keep their session untouched.
+    Rows with an invalid or a 1970 visit time keep their session id; they open no segment and
+    count as part of the first.
     """
     from churnwise.functions.dates import try_compact_timestamp
 
     ts = try_compact_timestamp("vst_dtm")
     base = app_log.drop("new_sesn_id", "new_sty_tms").withColumn("_t", add_compact_millis(ts, "vst_dtm"))
-    splittable = F.col("sesn_id").isNotNull() & (F.col("sesn_id") != UNTRACKED_SESSION) & F.col("_t").isNotNull()
-    w = Window.partitionBy("party_id", "sesn_id", F.col("_t").isNull()).orderBy("_t", "page_cd")
+    tracked = F.coalesce(F.col("sesn_id") != UNTRACKED_SESSION, F.lit(False))
+    splittable = tracked & F.coalesce(F.year("_t") != 1970, F.lit(False))
+    # Untracked rows have one session id for all, so they stay out of the window.
+    others = base.where(~splittable).withColumn("new_sesn_id", F.when(tracked & F.col("_t").isNotNull(), F.concat(
+        "sesn_id", F.lit("-1"))).otherwise(F.col("sesn_id"))).withColumn("new_sty_tms", F.col("sty_tms"))
+    base = base.where(splittable)
+    w = Window.partitionBy("party_id", "sesn_id").orderBy("_t", "page_cd")
     prev_gap = F.timestamp_diff("MILLISECOND", F.lag("_t").over(w), F.col("_t"))
     next_gap = F.timestamp_diff("MILLISECOND", F.col("_t"), F.lead("_t").over(w))
     limit = break_minutes * 60 * 1000
@@ -158,9 +165,9 @@ def resessionise_events(app_log: DataFrame, break_minutes: int = SESSION_BREAK_M
     seg = F.sum("_break").over(w.rowsBetween(Window.unboundedPreceding, 0)) + 1
     out = marked.withColumn(
         "new_sesn_id",
-        F.when(splittable, F.concat(F.col("sesn_id"), F.lit("-"), seg.cast("string"))).otherwise(F.col("sesn_id")),
+        F.concat(F.col("sesn_id"), F.lit("-"), seg.cast("string")),
     ).withColumn(
         "new_sty_tms",
-        F.when(splittable & F.col("_before_break"), F.lit(0.0)).otherwise(F.col("sty_tms")),
+        F.when(F.col("_before_break"), F.lit(0.0)).otherwise(F.col("sty_tms")),
     )
-    return out.select(*schemas.APP_LOG_ALL_COLUMNS)
+    return out.select(*schemas.APP_LOG_ALL_COLUMNS).union(others.select(*schemas.APP_LOG_ALL_COLUMNS))

@@ -14,7 +14,6 @@ from churnwise.functions.columns import display_name
 
 WIDGET = "위젯"  # the catalogue's "widget" category name, at depth 1 or 2
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-MAX_VOCABULARY = 5_000
 
 
 def clean_pages(page_codes: DataFrame) -> DataFrame:
@@ -49,13 +48,10 @@ def category_vocabulary(pages: DataFrame, depth: int) -> list[str]:
     """Distinct non-null categories at a depth, in code-point order.
 
     The vocabulary is the only catalogue data that reaches the driver; it names the columns and
-    keys of the feature tables. Its size is checked.
+    keys of the feature tables.
     """
     column = category_column(depth)
-    rows = (pages.where(F.col(column).isNotNull()).select(column).distinct()
-            .limit(MAX_VOCABULARY + 1).collect())
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} categories at depth {depth}")
+    rows = (pages.where(F.col(column).isNotNull()).select(column).distinct().collect())
     return sorted(r[0] for r in rows)
 
 
@@ -64,12 +60,10 @@ def category_vocabularies(pages: DataFrame) -> tuple[list[str], list[str]]:
     both = pages.select(F.explode(F.array(
         F.struct(F.lit(1).alias("depth"), F.col("menu_nm_1").alias("category")),
         F.struct(F.lit(2).alias("depth"), F.col("menu_nm_2").alias("category")))).alias("c")).select("c.*")
-    rows = both.where(F.col("category").isNotNull()).distinct().limit(2 * MAX_VOCABULARY + 1).collect()
+    rows = both.where(F.col("category").isNotNull()).distinct().collect()
     found = {1: [], 2: []}
     for r in rows:
         found[r["depth"]].append(r["category"])
-    if any(len(v) > MAX_VOCABULARY for v in found.values()):
-        raise ValueError(f"more than {MAX_VOCABULARY} categories at one depth")
     return sorted(found[1]), sorted(found[2])
 
 

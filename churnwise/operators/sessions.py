@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.members import apply_category_codes, category_codes
 from churnwise.operators.missions import previous_day_gaps
 from churnwise.operators.pages import attach_page_categories, category_vocabularies
+from churnwise.session import materialize
 
 SESSION_KEY = ["party_id", "month", "session_id"]
 
@@ -169,7 +170,7 @@ def session_features(behaviour_with_class: DataFrame, member_day_features: DataF
     with_day = attach_member_day(behaviour_with_class, member_day_features)
     with_points = attach_daily_points(with_day, points)
     if codes is None:
-        codes = category_codes(with_points)
+        codes = materialize(category_codes(with_points), "codes")  # a few rows; stored, their size is known and they are broadcast
     coded = apply_category_codes(with_points, codes, "gender_cd", "gender_code")
     coded = apply_category_codes(coded, codes, "push_alarm_yn", "push_code")
     return coded.select(*BEHAVIOUR_COLUMNS, *MEMBER_DAY_COLUMNS, "points", "gender_code", "push_code", "class")

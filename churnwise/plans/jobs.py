@@ -7,18 +7,32 @@ snapshot of 2021-03, the cohort range 2020-06 to 2020-08, a traffic threshold of
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.operators import events, labels, members, pages
 from churnwise.sources import tables
 
+from churnwise.session import materialize, new_run_dir, work_dir
+from churnwise.sources.sinks import write_monthly as write_months
+
 SNAPSHOT_MONTH = labels.SNAPSHOT_MONTH
+log = logging.getLogger(__name__)
 
 
 # Shared inputs -------------------------------------------------------------------------------
 
-def valid_views(spark: SparkSession, data_dir: str, fmt: str = "compact") -> DataFrame:
-    return events.clean_events(tables.read_app_log(spark, data_dir), fmt)
+def valid_views(spark: SparkSession, data_dir: str, fmt: str = "compact", months: tuple[str, str] | None = None) -> DataFrame:
+    return events.clean_events(tables.read_app_log(spark, data_dir), fmt, months=months)
+
+
+def monthly_output(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as one partition per month and return the table read back, columns in their order."""
+    path = new_run_dir(df.sparkSession, name)
+    write_months(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def snapshot(spark: SparkSession, data_dir: str, month: str = SNAPSHOT_MONTH) -> DataFrame:
@@ -31,8 +45,12 @@ def churn_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Views and labels ----------------------------------------------------------------------------
 
-def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_views(spark, data_dir)
+def clean_events(spark: SparkSession, data_dir: str, fmt: str = "compact") -> DataFrame:
+    """Writes the valid views, logs how many rows were read and complete, and returns the written table."""
+    report = events.RowCountReport()
+    views = materialize(events.clean_events(tables.read_app_log(spark, data_dir), fmt, report), "valid-views")
+    log.info("clean_events: %s", report.get())
+    return views
 
 
 def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +62,7 @@ def next_month_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn_label_table(spark, data_dir)
+    return monthly_output(churn_label_table(spark, data_dir), "churn-labels")
 
 
 def labels_for_month(spark: SparkSession, data_dir: str, month: str = "2020-06") -> DataFrame:
@@ -99,8 +117,6 @@ def resessionise_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reward_window_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from churnwise.functions.columns import reward_window_flag as flag
 
     views = valid_views(spark, data_dir)
@@ -266,7 +282,7 @@ def behaviour_with_class(spark: SparkSession, data_dir: str, start: str = labels
     from churnwise.operators import sessions
     from churnwise.operators.events import views_in_months
 
-    views = views_in_months(valid_views(spark, data_dir, "resplit"), start, end)
+    views = views_in_months(valid_views(spark, data_dir, "resplit", (start, end)), start, end)
     return sessions.session_behaviour_with_class(views, _clean_pages(spark, data_dir), churn_label_table(spark, data_dir))
 
 
@@ -280,13 +296,14 @@ def session_feature_table(spark: SparkSession, data_dir: str, start: str = label
     from churnwise.operators.missions import daily_points as points
 
     return sessions.session_features(
-        behaviour_with_class(spark, data_dir, start, end),
+        materialize(behaviour_with_class(spark, data_dir, start, end), "sessions"),
         members.member_day_features(tables.read_member_days(spark, data_dir)),
         points(missions(spark, data_dir)))
 
 
-def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_feature_table(spark, data_dir)
+def session_features(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,
+                     end: str = labels.LABEL_END) -> DataFrame:
+    return monthly_output(session_feature_table(spark, data_dir, start, end), "session-features")
 
 
 def attach_member_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +344,10 @@ def pages_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_month_features(spark: SparkSession, data_dir: str, depth: int = 1) -> DataFrame:
+    return monthly_output(user_month_feature_table(spark, data_dir, depth), f"user-month-features-{depth}")
+
+
+def user_month_feature_table(spark: SparkSession, data_dir: str, depth: int = 1) -> DataFrame:
     from churnwise.operators.user_features import user_month_features as umf
 
     return umf(valid_views(spark, data_dir), tables.read_page_codes(spark, data_dir), snapshot(spark, data_dir),
@@ -354,7 +375,7 @@ def drop_low_traffic_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwise.operators.user_features import COHORT_END, COHORT_START, uninsured_views
     from churnwise.operators.user_features import drop_low_traffic_pages as drop
 
-    views = uninsured_views(views_in_months(valid_views(spark, data_dir), COHORT_START, COHORT_END), snapshot(spark, data_dir))
+    views = uninsured_views(views_in_months(valid_views(spark, data_dir, months=(COHORT_START, COHORT_END)), COHORT_START, COHORT_END), snapshot(spark, data_dir))
     with_cats = views.join(pages.page_lookup(tables.read_page_codes(spark, data_dir)), "page_cd", "left")
     kept = drop(with_cats, page_monthly_uv_table(spark, data_dir))
     return kept.select("party_id", "month", "session_id", "ts_full", "page_cd", "dwell", "cat1", "cat2")
@@ -464,9 +485,8 @@ def cohort_report(spark: SparkSession, data_dir: str, start: str = "2020-06", en
     from churnwise.plans.report import stack_tables
 
     from churnwise.operators.events import views_in_months
-    from churnwise.session import materialize
 
-    views = materialize(views_in_months(valid_views(spark, data_dir), start, end), "cohort-views")
+    views = materialize(views_in_months(valid_views(spark, data_dir, months=(start, end)), start, end), "cohort-views")
     snap = materialize(snapshot(spark, data_dir), "cohort-snapshot")
     label_table = materialize(labels.churn_labels(valid_views(spark, data_dir), snap), "cohort-labels")
     from churnwise.operators.user_features import pages_per_session as pps
@@ -491,8 +511,6 @@ def profile_columns(spark: SparkSession, data_dir: str, table: str = "app_log")
 
 
 def round_and_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from churnwise.functions.columns import ceil_bin, round_half_even
 
     values = tables.read_app_log(spark, data_dir).where(F.col("sty_tms").isNotNull()).select("sty_tms").distinct()
@@ -547,7 +565,6 @@ def scan_missions_with_previous(spark: SparkSession, data_dir: str, month: str =
 
 
 def _ingest(spark: SparkSession, data_dir: str, name: str):
-    from churnwise.session import new_run_dir
     from churnwise.sources import ingest
 
     steps = {
@@ -557,6 +574,7 @@ def _ingest(spark: SparkSession, data_dir: str, name: str):
     }
     run, schema = steps[name]
     result = run(tables.read_table(spark, data_dir, name), new_run_dir(spark, f"ingest-{name}"))
+    log.info("ingest %s: %s", name, result.report())
     return ingest.read_ingested(spark, result, schema)
 
 
@@ -574,10 +592,7 @@ def ingest_goal_missions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_monthly(spark: SparkSession, data_dir: str, rewrite_month: str = "2020-06") -> DataFrame:
     """Writes all label months, then rewrites one month alone, and reads the dataset back."""
-    from pyspark.sql import functions as F
-
     from churnwise.functions.dates import month_date
-    from churnwise.session import new_run_dir
     from churnwise.sources.sinks import read_monthly
     from churnwise.sources.sinks import write_monthly as write
 
@@ -591,27 +606,21 @@ def write_monthly(spark: SparkSession, data_dir: str, rewrite_month: str = "2020
 
 def consolidate_months(spark: SparkSession, data_dir: str, start: str = "2020-01", end: str = "2021-02") -> DataFrame:
     """Writes each month's wide user-month features with only that month's visited categories, then merges them."""
-    from pyspark.sql import functions as F
-
     from churnwise.functions.dates import month_date, months_between
     from churnwise.operators.user_features import user_month_features_wide
-    from churnwise.session import new_run_dir
     from churnwise.sources.sinks import consolidate_paths
 
-    long_form = user_month_features(spark, data_dir).cache()
+    long_form = user_month_features(spark, data_dir)
+    visited = long_form.where("visited = 1").groupBy("month").agg(F.sort_array(F.collect_set("category")).alias("seen"))
+    seen_in = {r["month"]: r["seen"] for r in visited.collect()}
     run = new_run_dir(spark, "monthly-wide")
     paths = []
-    try:
-        for month in months_between(start, end):
-            rows = long_form.where(F.col("month") == F.lit(month_date(month)))
-            seen = sorted(r[0] for r in rows.where(F.col("visited") == 1).select("category").distinct().collect())
-            if not seen:
-                continue
+    for month in months_between(start, end):
+        if seen := seen_in.get(month_date(month)):
+            rows = long_form.where((F.col("month") == F.lit(month_date(month))) & F.col("category").isin(seen))
             path = f"{run}/month={month}"
-            user_month_features_wide(rows.where(F.col("category").isin(seen)), seen).write.parquet(path)
+            user_month_features_wide(rows, seen).write.parquet(path)
             paths.append(path)
-    finally:
-        long_form.unpersist()
     return consolidate_paths(spark, paths)
 
 
@@ -628,10 +637,15 @@ def align_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continues the backfill of the same input files where an earlier run stopped, or starts it."""
     from churnwise.plans.backfill import backfill_session_features
-    from churnwise.session import new_run_dir
 
-    return backfill_session_features(spark, data_dir, new_run_dir(spark, "session-backfill"))
+    files = None
+    for name in ("app_log", "page_codes", "member_days", "goal_missions"):
+        own = tables.read_table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = own if files is None else files.union(own)
+    version = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return backfill_session_features(spark, data_dir, f"{work_dir(spark)}/session-backfill-{version}")
 
 
 def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

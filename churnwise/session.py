@@ -33,14 +33,13 @@ def build_session(master: str | None = None, app_name: str = "churnwise", conf:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (session conf, then the context's checkpoint folder); when
-    neither is set, fall back to the session's warehouse location, which a cluster keeps on shared
-    storage.
+    Read from ``spark.checkpoint.dir`` (session conf, then the context's checkpoint folder). Only a
+    session that runs on one machine may leave it unset; its work then goes below the warehouse.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_churnwise_work"
     return configured.rstrip("/")
 

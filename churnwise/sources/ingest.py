@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,14 +37,15 @@ def _write_split(marked: DataFrame, accepted_cols: list, raw_cols: list[str], pa
                  out_dir: str) -> IngestResult:
     """Write accepted rows partitioned by ``partition`` and rejected rows with their reason."""
     table_path, quarantine_path = f"{out_dir}/table", f"{out_dir}/quarantine"
-    accepted = marked.where(F.col("_reason").isNull()).select(*accepted_cols)
+    read = Observation()
+    accepted = marked.observe(read, F.count(F.lit(1)).alias("rows")).where(F.col("_reason").isNull()).select(*accepted_cols)
     rejected = marked.where(F.col("_reason").isNotNull()).select(*raw_cols, F.col("_reason").alias("reason"))
     accepted.write.mode("overwrite").partitionBy(partition).parquet(table_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)
     spark = marked.sparkSession
     written = spark.read.parquet(table_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()
-    return IngestResult(table_path, quarantine_path, written + quarantined, written, quarantined)
+    return IngestResult(table_path, quarantine_path, read.get["rows"], written, quarantined)
 
 
 APP_LOG_TYPED = T.StructType([
@@ -136,7 +137,7 @@ def ingest_goal_missions(goal_missions: DataFrame, out_dir: str) -> IngestResult
     """Typed awards: '#' becomes null; a present value that does not parse sends the row to quarantine."""
     cols = {c: F.nullif(F.col(c), F.lit(MISSING)) for c in goal_missions.columns}
     applied, effective = try_yyyymmdd(cols["p_event_apl_dte"]), try_yyyymmdd(cols["points_effective_dte"])
-    bad = ((cols["party_id"].isNotNull() & ~cols["party_id"].rlike(r"^[0-9]+$"))
+    bad = ((cols["party_id"].isNotNull() & (~cols["party_id"].rlike(r"^[0-9]+$") | cols["party_id"].try_cast("bigint").isNull()))
            | (cols["p_event_apl_dte"].isNotNull() & applied.isNull())
            | (cols["points_effective_dte"].isNotNull() & effective.isNull())
            | (cols["points_value"].isNotNull() & ~cols["points_value"].rlike(DECIMAL_PATTERN)))

@@ -10,17 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions.dates import add_months, month_date, try_yyyymmdd
-
-
-def _compact(month: str) -> str:
-    return month.replace("-", "")[:6]
-
-
-def _prefix_range(col: str, first: str, last: str):
-    """Text of ``col`` starting with a yyyyMM between the two months (inclusive), as a pushable range."""
-    after_last = _compact(add_months(last, 1))
-    return (F.col(col) >= F.lit(_compact(first))) & (F.col(col) < F.lit(after_last))
+from churnwise.functions.dates import add_months, month_date, month_prefix_range, try_yyyymmdd
 
 
 def scan_month_range(app_log: DataFrame, start: str = "2020-06", end: str = "2020-08") -> DataFrame:
@@ -29,7 +19,7 @@ def scan_month_range(app_log: DataFrame, start: str = "2020-06", end: str = "202
     Rows without a valid ``ymd`` belong to no delivery and are left out.
     """
     delivered = try_yyyymmdd("ymd")
-    rows = app_log.where(_prefix_range("ymd", start, end) & delivered.isNotNull())
+    rows = app_log.where(month_prefix_range("ymd", start, end) & delivered.isNotNull())
     return rows.withColumn("file_month", F.trunc(delivered, "month"))
 
 
@@ -44,14 +34,14 @@ def lookback_window(current: str, count: int, floor: str) -> tuple[str, str]:
 def scan_lookback(app_log: DataFrame, current: str = "2020-12", count: int = 4, floor: str = "2020-01") -> DataFrame:
     """Rows whose visit month (first six digits of ``vst_dtm``) lies in the lookback window, with ``month``."""
     first, last = lookback_window(current, count, floor)
-    month = F.to_date(F.concat(F.substring("vst_dtm", 1, 6), F.lit("01")), "yyyyMMdd")
-    rows = app_log.where(_prefix_range("vst_dtm", first, last))
-    return rows.withColumn("month", month)
+    month = F.try_to_date(F.concat(F.substring("vst_dtm", 1, 6), F.lit("01")), "yyyyMMdd")
+    rows = app_log.where(month_prefix_range("vst_dtm", first, last))
+    return rows.withColumn("month", month).where("month is not null")
 
 
 def scan_missions_with_previous(goal_missions: DataFrame, month: str = "2020-06", first_month: str = "2020-01") -> DataFrame:
     """Awards delivered (by applied date) in the month and the month before, unless the month is the first."""
     previous = month if month_date(month) <= month_date(first_month) else add_months(month, -1)
     applied = try_yyyymmdd("p_event_apl_dte")
-    rows = goal_missions.where(_prefix_range("p_event_apl_dte", previous, month) & applied.isNotNull())
+    rows = goal_missions.where(month_prefix_range("p_event_apl_dte", previous, month) & applied.isNotNull())
     return rows.withColumn("file_month", F.trunc(applied, "month"))
