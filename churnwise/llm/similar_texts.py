@@ -7,6 +7,10 @@ dealt by hash into more parts than two similar sets can differ in shingles, so a
 agrees in full; inverted lists over the parts bring possible partners together, and their sets are
 compared. The boundary between the two is where lists become cheaper than subsets (``boundary``).
 
+Similar large sets agree in many parts, while texts that merely share a passage agree in a few. So each
+set leaves out its longest lists, as many as similar sets are sure to share beyond one (``spare_lists``):
+as all sets rank lists alike, the rarest part that two similar sets share is left out by neither.
+
 Equal sets are one node from the start, and lists and subsets give links to one member each, never all
 pairs. Only sets within one candidate group are compared, in blocks, if the group is large.
 """
@@ -28,6 +32,7 @@ from churnwise.session import materialize
 LIST_COST = 10  # an entry of an inverted list costs as much as so many subsets, as its sets are compared
 RETRIES, RETRY_BELOW = 3, 200  # smaller sets are dealt several times, for a part that agrees may be empty
 BLOCK = 1_000
+BAND_BITS = np.uint64(12)  # the last bits of a part's name tell its size band
 
 
 def part_count(size: int, percent: int) -> int:
@@ -35,6 +40,24 @@ def part_count(size: int, percent: int) -> int:
     return (size + size * 100 // percent) * (100 - percent) // (100 + percent) + 1
 
 
+def deals(low: int) -> int:
+    """How often the sets of the size band that starts at ``low`` are dealt."""
+    return RETRIES if low < RETRY_BELOW else 1
+
+
+def spare_lists(low: int, high: int, percent: int) -> int:
+    """How many lists a set of the band can leave out. Similar sets share about 40 % of their parts, or more."""
+    return max(0, part_count(high, percent) * deals(low) // 10 - 2)
+
+
+def size_bands(percent: int, largest: int) -> list[int]:
+    """Where bands of set sizes start, up to one above ``largest``; similar sets are in the same or in neighbouring bands."""
+    lows = [(boundary(percent) + 1) * percent // 100]
+    while lows[-1] <= largest:
+        lows.append(lows[-1] * 100 // percent + 1)
+    return lows
+
+
 def boundary(percent: int) -> int:
     """The size up to which sets are joined by subsets."""
     size = 1
@@ -82,27 +105,56 @@ def _describe(words: int, percent: int) -> Callable:
     return run
 
 
+def packed(rows: np.ndarray, by: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Rows of 64-bit values as one binary for each bucket."""
+    bucket = (by % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    which, start = np.unique(bucket[order], return_index=True)
+    parts = np.split(rows[order], start[1:]) if len(which) else []
+    return pa.RecordBatch.from_arrays([pa.array(which, pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())], ["bucket", "entries"])
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """All rows of a bucket, one bucket after the other."""
+    held, current = [], None
+    for batch in batches:
+        for bucket, entries in zip(batch.column("bucket").to_pylist(), batch.column("entries")):
+            if bucket != current and held:
+                yield np.frombuffer(b"".join(held), np.uint64).reshape(-1, width)
+                held = []
+            current = bucket
+            held.append(entries.as_buffer().to_pybytes())
+    if held:
+        yield np.frombuffer(b"".join(held), np.uint64).reshape(-1, width)
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row of sorted columns differs from the one before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
 def _deal(words: int, percent: int, buckets: int) -> Callable:
-    """Names of the parts of large sets, packed by bucket."""
+    """(part, set) for the parts of large sets, packed by part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lows, seen = [(boundary(percent) + 1) * percent // 100], set()
+        seen = set()
         for batch in batches:
             for _, shingles, at in shingle_sets(batch.column("text"), words):
                 sizes, names = np.diff(at), mix(totals(shingles, at))
-                while lows[-1] <= sizes.max(initial=0):
-                    lows.append(lows[-1] * 100 // percent + 1)
+                lows = np.array(size_bands(percent, sizes.max(initial=0)))
                 group = np.searchsorted(lows, sizes, "right") - 1
                 part_name, owner = [], []
                 fresh = np.array([n not in seen for n in names.tolist()])  # copies within a task are dealt once
                 seen.update(names.tolist())
                 for step in (0, 1):  # as the smaller of two sets, and as the larger
                     for deal in range(RETRIES):
-                        chosen = np.flatnonzero(fresh & (group >= step) & ((deal == 0) | (sizes < RETRY_BELOW)))
+                        chosen = np.flatnonzero(fresh & (group >= step) & ((deal == 0) | (lows[group - step] < RETRY_BELOW)))
                         if not len(chosen):
                             continue
-                        instance = group[chosen] - step
-                        parts = np.array([part_count(lows[g + 1] - 1, percent) for g in instance])
+                        band = group[chosen] - step
+                        parts = np.array([part_count(lows[g + 1] - 1, percent) for g in band])
                         offset = np.concatenate([[0], np.cumsum(parts)])
                         mine = np.repeat(np.arange(len(chosen)), sizes[chosen])
                         units = shingles[np.repeat(at[chosen], sizes[chosen]) + np.arange(len(mine)) - np.searchsorted(mine, mine)]
@@ -111,43 +163,59 @@ def _deal(words: int, percent: int, buckets: int) -> Callable:
                         sums = np.zeros(offset[-1], np.uint64)
                         np.add.at(sums, slot, dealt)
                         place = np.arange(offset[-1]) - np.repeat(offset[:-1], parts)
-                        salt = (place * 1_000_003 + np.repeat(instance, parts) * RETRIES + deal).astype(np.uint64)
-                        full = sums != 0
-                        part_name.append(mix(sums + mix(salt))[full])
+                        full, band = sums != 0, np.repeat(band, parts).astype(np.uint64)
+                        name = mix(sums + mix((place * RETRIES + deal).astype(np.uint64)))
+                        part_name.append((name << BAND_BITS | band)[full])
                         owner.append(np.repeat(names[chosen], parts)[full])
                 if part_name:
-                    part, own = np.concatenate(part_name), np.concatenate(owner)
-                    bucket = (part % np.uint64(buckets)).astype(np.int64)
-                    order = np.argsort(bucket, kind="stable")
-                    which, start = np.unique(bucket[order], return_index=True)
-                    pairs = np.column_stack([part, own])[order]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(which), pa.array([p.tobytes() for p in np.split(pairs, start[1:])], pa.binary())], ["bucket", "entries"])
+                    part = np.concatenate(part_name)
+                    yield packed(np.column_stack([part, np.concatenate(owner)]), part >> BAND_BITS, buckets)
 
     return run
 
 
-def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links each set of an inverted list to the first; buckets arrive one after the other."""
+def _scan_lists(buckets: int) -> Callable:
+    """(set, rank, first set of the list) for the lists of two and more sets, packed by set.
 
-    def links(held: list[bytes]) -> pa.RecordBatch:
-        entries = np.frombuffer(b"".join(held), np.uint64).reshape(-1, 2)
-        part, own = entries[np.lexsort((entries[:, 1], entries[:, 0]))].T
-        opens = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        head = np.repeat(own[opens], np.diff(np.append(opens, len(part))))
-        pairs = np.unique(np.column_stack([head, own])[head != own], axis=0).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    A rank holds the band, then the list's length in steps of a quarter power of two, then the part's name.
+    """
 
-    held, current = [], None
-    for batch in batches:
-        for bucket, entries in zip(batch.column("bucket").to_pylist(), batch.column("entries")):
-            if bucket != current and held:
-                yield links(held)
-                held = []
-            current = bucket
-            held.append(entries.as_buffer().to_pybytes())
-    if held:
-        yield links(held)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in unpacked(batches, 2):
+            part, own = entries[np.lexsort((entries[:, 1], entries[:, 0]))].T
+            new = changes(part, own)
+            part, own = part[new], own[new]
+            opens = np.flatnonzero(changes(part))
+            length = np.diff(np.append(opens, len(part)))
+            steps = np.repeat(np.minimum(4 * np.log2(length), 255).astype(np.uint64), length)
+            band = part & ((np.uint64(1) << BAND_BITS) - np.uint64(1))
+            rank = band << np.uint64(52) | steps << np.uint64(44) | part >> np.uint64(20)
+            several = np.repeat(length > 1, length)
+            yield packed(np.column_stack([own, rank, np.repeat(own[opens], length)])[several], own[several], buckets)
+
+    return run
+
+
+def _link_lists(percent: int) -> Callable:
+    """Links each set to the first set of its lists, without the longest lists that it can leave out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lows = [*size_bands(percent, 0)]
+        for entries in unpacked(batches, 3):
+            own, rank, head = entries[np.lexsort((entries[:, 1], entries[:, 0]))].T
+            band = (rank >> np.uint64(52)).astype(np.int64)
+            while len(lows) < band.max() + 2:
+                lows = size_bands(percent, lows[-1])
+            spare = np.array([spare_lists(a, b - 1, percent) for a, b in zip(lows, lows[1:])])
+            opens = np.flatnonzero(changes(own, band))
+            ends = np.append(opens[1:], len(own))
+            kept = (np.arange(len(own)) < np.repeat(ends - spare[band[opens]], ends - opens)) & (head != own)
+            order = np.lexsort((head[kept], own[kept]))
+            own, head = own[kept][order], head[kept][order]
+            new = changes(own, head)
+            yield pa.RecordBatch.from_arrays([pa.array(head[new].view(np.int64)), pa.array(own[new].view(np.int64))], ["a", "b"])
+
+    return run
 
 
 def _cut_sets(words: int) -> Callable:
@@ -243,8 +311,10 @@ def list_links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> D
     """Links between large sets that agree in a part and, compared in full, are similar."""
     spark = texts.sparkSession
     buckets = 4 * max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    possible = texts.select("text").mapInArrow(_deal(words, percent, buckets), "bucket bigint, entries binary").repartition(
-        "bucket").sortWithinPartitions("bucket").mapInArrow(_scan_lists, "a bigint, b bigint")
+    packs = "bucket bigint, entries binary"
+    parts = texts.select("text").mapInArrow(_deal(words, percent, buckets), packs)
+    lists = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_scan_lists(buckets), packs)
+    possible = lists.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_link_lists(percent), "a bigint, b bigint")
     groups = connected_components(possible)
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     one = sets.groupBy(F.col("set").alias("node")).agg(F.min("row_key").alias("row_key"))

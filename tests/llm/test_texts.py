@@ -104,6 +104,19 @@ def test_similar_texts_are_linked(spark, monkeypatch, words, percent, block):
     assert {tuple(r) for r in found.select("row.doc_id", "n_shingles", "component_id").collect()} == groups(rows, words, percent)
 
 
+def test_shared_passages_do_not_hide_or_make_links(spark):
+    """Texts of all sizes share one passage; some have a partner that is only just similar, others none."""
+    rng = random.Random(5)
+    passage, rows = [f"p{i}" for i in range(40)], []
+    for i in range(0, 400, 2):
+        own = [f"w{i}x{k}" for k in range(rng.randint(8, 400))]
+        swapped = (len(own) + len(passage)) // 9 + (i % 4 == 0)  # one word more is too many
+        rows.append((i, " ".join(own + passage)))
+        rows.append((i + 1, " ".join([f"v{i}x{k}" for k in range(swapped)] + own[swapped:] + passage)))
+    found = similar_texts.link_similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), words=1, percent=80)
+    assert {tuple(r) for r in found.select("row.doc_id", "n_shingles", "component_id").collect()} == groups(rows, 1, 80)
+
+
 def test_mix_meets_targets(docs, rows):
     found = mix_sources(docs).toPandas()
     assert len(found) == len(rows) and (found["taken"] <= 2 * found["size"]).all()
