@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 # Separators for terms, which are runs of letters: everything in ASCII but letters.
@@ -105,7 +105,7 @@ def word_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """One 64-bit value for each word; equal words get equal values."""
     out = np.zeros(len(starts), np.uint64)
     i = 0
-    while i < len(starts):  # a few MB at a time, however long the text is
+    while i < len(starts):  # a part at a time, however long the text is
         j = max(i + 1, int(np.searchsorted(starts, starts[i] + CHUNK_BYTES)))
         base = starts[i]
         out[i:j] = Names(BYTE_UNITS[data[base: ends[j - 1]]]).of(starts[i:j] - base, ends[i:j] - base)
