@@ -32,6 +32,7 @@ from churnwise.session import materialize
 LIST_COST = 10  # an entry of an inverted list costs as much as so many subsets, as its sets are compared
 RETRIES, RETRY_BELOW = 3, 200  # smaller sets are dealt several times, for a part that agrees may be empty
 BLOCK = 1_000
+PACKED_AT_ONCE = 1_000_000  # entries that a task holds before it packs them
 BAND_BITS = np.uint64(12)  # the last bits of a part's name tell its size band
 
 
@@ -105,12 +106,25 @@ def _describe(words: int, percent: int) -> Callable:
     return run
 
 
-def packed(rows: np.ndarray, by: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows of 64-bit values as one binary for each bucket."""
+def packed(parts: Iterator[tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Rows of 64-bit values, each with a value that tells its bucket, as one binary for each bucket of many rows."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part[0])
+        if count >= PACKED_AT_ONCE:
+            yield pack(held, buckets)
+            held, count = [], 0
+    if count:
+        yield pack(held, buckets)
+
+
+def pack(held: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
+    rows, by = (np.concatenate(column) for column in zip(*held))
     bucket = (by % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     which, start = np.unique(bucket[order], return_index=True)
-    parts = np.split(rows[order], start[1:]) if len(which) else []
+    parts = np.split(rows[order], start[1:])
     return pa.RecordBatch.from_arrays([pa.array(which, pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())], ["bucket", "entries"])
 
 
@@ -138,7 +152,7 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 def _deal(words: int, percent: int, buckets: int) -> Callable:
     """(part, set) for the parts of large sets, packed by part."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         seen = set()
         for batch in batches:
             for _, shingles, at in shingle_sets(batch.column("text"), words):
@@ -169,9 +183,9 @@ def _deal(words: int, percent: int, buckets: int) -> Callable:
                         owner.append(np.repeat(names[chosen], parts)[full])
                 if part_name:
                     part = np.concatenate(part_name)
-                    yield packed(np.column_stack([part, np.concatenate(owner)]), part >> BAND_BITS, buckets)
+                    yield np.column_stack([part, np.concatenate(owner)]), part >> BAND_BITS
 
-    return run
+    return lambda batches: packed(entries(batches), buckets)
 
 
 def _scan_lists(buckets: int) -> Callable:
@@ -180,7 +194,7 @@ def _scan_lists(buckets: int) -> Callable:
     A rank holds the band, then the list's length in steps of a quarter power of two, then the part's name.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for entries in unpacked(batches, 2):
             part, own = entries[np.lexsort((entries[:, 1], entries[:, 0]))].T
             new = changes(part, own)
@@ -191,9 +205,9 @@ def _scan_lists(buckets: int) -> Callable:
             band = part & ((np.uint64(1) << BAND_BITS) - np.uint64(1))
             rank = band << np.uint64(52) | steps << np.uint64(44) | part >> np.uint64(20)
             several = np.repeat(length > 1, length)
-            yield packed(np.column_stack([own, rank, np.repeat(own[opens], length)])[several], own[several], buckets)
+            yield np.column_stack([own, rank, np.repeat(own[opens], length)])[several], own[several]
 
-    return run
+    return lambda batches: packed(listed(batches), buckets)
 
 
 def _link_lists(percent: int) -> Callable:
@@ -313,7 +327,8 @@ def list_links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> D
     buckets = 4 * max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     packs = "bucket bigint, entries binary"
     parts = texts.select("text").mapInArrow(_deal(words, percent, buckets), packs)
-    lists = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_scan_lists(buckets), packs)
+    # Most parts are in one set only, so what is left needs fewer buckets.
+    lists = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_scan_lists(buckets // 4), packs)
     possible = lists.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_link_lists(percent), "a bigint, b bigint")
     groups = connected_components(possible)
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
