@@ -61,6 +61,12 @@ def next_month_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.next_month_churn(valid_views(spark, data_dir))
 
 
+def signup_cohort_retention(spark: SparkSession, data_dir: str, start: str = "2020-01", end: str = "2021-03") -> DataFrame:
+    from churnwise.operators.retention import signup_cohort_retention as retention
+
+    return retention(valid_views(spark, data_dir, months=(start, end)), tables.read_member_days(spark, data_dir), start, end)
+
+
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_output(churn_label_table(spark, data_dir), "churn-labels")
 
