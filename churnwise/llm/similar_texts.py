@@ -348,9 +348,10 @@ def link_similar_texts(docs: DataFrame, identity: str = "doc_id", words: int = 5
     """Groups of texts that are linked, directly or over others, by a similarity of ``percent`` or more.
 
     A text's set holds its distinct runs of ``words`` words, A-Z folded; a shorter text is one shingle.
-    Returns ``row`` (a struct of the columns of ``docs`` but ``text``), ``n_shingles`` and ``component_id``, the
-    smallest ``identity`` of the group. Null, empty and wordless texts have no shingles and stay alone;
-    rows that repeat exactly are one group. A null identity counts only where a group has no other.
+    Returns ``row`` (a struct of the columns of ``docs`` but ``text``), ``row_key`` (see ``keyed_texts``),
+    ``n_shingles``, ``group``, which names the group whatever its identities, and ``component_id``, the
+    smallest ``identity`` of the group. Null, empty and wordless texts have no shingles and no ``group``, and
+    stay alone; rows that repeat exactly are one group. A null identity counts only where a group has no other.
     """
     texts = keyed_texts(docs)
     kind = texts.schema["row"].dataType.simpleString()
@@ -361,7 +362,7 @@ def link_similar_texts(docs: DataFrame, identity: str = "doc_id", words: int = 5
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")))
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min(f"row.{identity}").alias("smallest"))
     return grouped.join(smallest, "group", "left").select(
-        "row", "n_shingles", F.coalesce("smallest", f"row.{identity}").alias("component_id"))
+        "row", "row_key", "n_shingles", "group", F.coalesce("smallest", f"row.{identity}").alias("component_id"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

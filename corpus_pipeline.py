@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.decontamination import remove_contaminated
 from churnwise.llm.mixing import draw_plan, measure, source_targets, take
+from churnwise.llm.passages import keyed_texts
 from churnwise.llm.similar_texts import link_similar_texts
 from churnwise.llm.toxicity import score_toxicity
 from churnwise.llm.word_repeats import remove_repeated_words
@@ -25,10 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 80 percent in five-word shingles, the one with the smallest id stays."""
-    groups = link_similar_texts(docs.select("doc_id", "text"), words=5, percent=80)
-    copies = groups.where("row.doc_id > component_id").select(F.col("row.doc_id").alias("copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    """Of documents linked by a similarity of 80 percent in five-word shingles, one row stays: that with the smallest id.
+
+    Ids may repeat or be null: a null id comes last, the content decides between equal ids, and rows that
+    repeat exactly stay once.
+    """
+    groups = link_similar_texts(docs, words=5, percent=80)
+    alone = F.when(F.col("group").isNull(), F.col("row_key"))
+    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "row_key")).alias("first")
+    kept = groups.groupBy("group", alone.alias("alone")).agg(first).select("first.row_key")
+    rows = keyed_texts(docs).dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi")
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from churnwise.llm import similar_texts
 from churnwise.llm.byte_repeats import remove_repeated_bytes
 from churnwise.llm.decontamination import find_passages, remove_contaminated
@@ -117,6 +118,20 @@ def test_shared_passages_do_not_hide_or_make_links(spark):
     assert {tuple(r) for r in found.select("row.doc_id", "n_shingles", "component_id").collect()} == groups(rows, 1, 80)
 
 
+def test_one_copy_survives_whatever_its_id(spark):
+    """Copies with repeated or null ids leave one text, which the cut of shared passages then finds only once."""
+    text = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcde"}
+    rows = [(1, text["a"], "s"), (1, text["a"], "s"), (None, text["b"], "s"), (None, text["b"], "s"), (None, text["c"], "s"),
+            (7, text["c"], "s"), (8, text["c"], "s"), (5, text["d"], "s"), (5, text["d"], "t"), (5, text["e"], "s"), (None, None, "s"), (9, "", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    cut = corpus_pipeline.cut_shared_passages(spark, kept, "")
+    assert kept.columns == cut.columns == docs.columns
+    for found in (kept, cut):
+        assert Counter((r.doc_id, r.text) for r in found.collect()) == Counter(
+            [(1, text["a"]), (None, text["b"]), (7, text["c"]), (5, text["d"]), (5, text["e"]), (None, None), (9, "")])
+
+
 def test_mix_meets_targets(docs, rows):
     found = mix_sources(docs).toPandas()
     assert len(found) == len(rows) and (found["taken"] <= 2 * found["size"]).all()
