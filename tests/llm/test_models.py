@@ -59,6 +59,21 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert nearest.nearest_vectors(table.limit(0)).count() == 0
 
 
+def test_thousands_of_lists_keep_recall(spark, monkeypatch):
+    """Lengths differ, and the few longest vectors, most queries' best matches, are hardly in the sample."""
+    monkeypatch.setattr(nearest, "LIST_SIZE", 4)
+    monkeypatch.setattr(nearest, "SAMPLE", 4000)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(10_000, 24)) * rng.uniform(0.8, 1.2, (10_000, 1))
+    vectors[rng.choice(10_000, 40, replace=False)] *= 2
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(table, every=50, most=20).toPandas()
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(200), np.arange(0, 10_000, 50)] = -np.inf
+    true = {(50 * q, v) for q, row in enumerate(scores) for v in np.argsort(-row)[:20]}
+    assert len(true & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(true)
+
+
 def test_control_strings_are_escaped_reversibly():
     rng = random.Random(4)
     parts = [*CONTROLS, "\\", "\n", "n", "<", "|", "/s>", "日"]
