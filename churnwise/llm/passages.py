@@ -10,6 +10,9 @@ Comparing every window with every other would move the whole text many times ove
    one span each. All windows of a span that occurs twice are repeated.
 4. The different spans that share an anchor go to one shard, where an index of their text (an
    FM-index or a suffix array, given by the caller) finds the windows that they share in part.
+5. Where a phrase stands amid very much different text, its anchor has more spans than a shard should
+   hold. Their windows are filed again, under anchors twice as long, until no shard is too large.
+   Anchors end up as long as the window, and then equal anchors are equal windows.
 
 Every window start belongs to one span, and equal windows meet in one shard, so counts are exact.
 """
@@ -43,7 +46,10 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def unit_chunks(column: pa.Array, unit: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Texts as 64-bit words, or as plain bytes that are widened block by block."""
+    """Texts as 64-bit words, or as plain bytes that are widened block by block; binary columns hold such units already."""
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        kind = np.dtype(np.uint64 if unit == "word" else np.uint8)
+        return ((first, data.view(kind), offsets // kind.itemsize) for first, data, offsets in chunks(column))
     return word_chunks(column) if unit == "word" else chunks(column)
 
 
@@ -51,9 +57,8 @@ def widen(units: np.ndarray) -> np.ndarray:
     return units if units.dtype == np.uint64 else BYTE_UNITS[units]
 
 
-def spans_of(units: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def spans_of(units: np.ndarray, offsets: np.ndarray, length: int, core: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(text, first window start in it, number of windows, anchor name, span name) of all spans of some texts."""
-    core = max(1, length // 5)
     for base in range(0, len(units) - length + 1, CHUNK_BYTES // 2):
         block = widen(units[base: base + CHUNK_BYTES // 2 + length - 1])
         windows = len(block) - length + 1
@@ -82,14 +87,14 @@ def spans_of(units: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tu
         yield text, low + base - offsets[text], count, cores[at], name
 
 
-def _emit_spans(unit: str, length: int) -> Callable:
+def _emit_spans(unit: str, length: int, core: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, units, offsets in unit_chunks(batch.column("text"), unit):
-                for text, low, count, core, name in spans_of(units, offsets, length):
+                for text, low, count, anchor, name in spans_of(units, offsets, length, core):
                     yield pa.RecordBatch.from_arrays([
                         batch.column("row_key").take(pa.array(text + first)), pa.array(low), pa.array(count, pa.int32()),
-                        pa.array(core.view(np.int64)), pa.array(name.view(np.int64))],
+                        pa.array(anchor.view(np.int64)), pa.array(name.view(np.int64))],
                         ["row_key", "low", "count", "anchor", "span"])
 
     return run
@@ -117,8 +122,8 @@ def _cut_segments(unit: str, length: int) -> Callable:
     return run
 
 
-def _search_shards(index: Callable, unit: str, length: int) -> Callable:
-    """Run ``index`` over groups of whole anchors, about ``SHARD_UNITS`` units at a time."""
+def _search_shards(index: Callable, unit: str, length: int, most: int) -> Callable:
+    """Run ``index`` over groups of whole anchors, about ``most`` units at a time."""
     kind = np.uint64 if unit == "word" else np.uint8
 
     def answer(rows: list[tuple]) -> pa.RecordBatch:
@@ -143,7 +148,7 @@ def _search_shards(index: Callable, unit: str, length: int) -> Callable:
             columns = {name: batch.column(name) for name in batch.schema.names}
             for i in range(batch.num_rows):
                 row = {name: column[i] for name, column in columns.items()}
-                if size >= SHARD_UNITS and row["anchor"].as_py() != anchor:
+                if size >= most and row["anchor"].as_py() != anchor:
                     yield answer(held)
                     held, size = [], 0
                 anchor = row["anchor"].as_py()
@@ -155,15 +160,17 @@ def _search_shards(index: Callable, unit: str, length: int) -> Callable:
     return run
 
 
-def repeated_passages(texts: DataFrame, unit: str, length: int, index: Callable) -> DataFrame:
+def repeated_passages(texts: DataFrame, unit: str, length: int, index: Callable, core: int | None = None) -> DataFrame:
     """Unit ranges covered by windows of ``length`` units that start at two or more places.
 
     ``texts`` comes from ``keyed_texts``. Returns ``row_key``,
-    ``start``, ``end``, in units from the start of the row's text; ranges may overlap.
+    ``start``, ``end``, in units from the start of the row's text; ranges may overlap. Anchors have
+    ``core`` units, at first a fifth of the window.
     """
+    core = core or max(1, length // 5)
     spans = materialize(
         texts.select("row_key", "text").mapInArrow(
-            _emit_spans(unit, length), f"row_key {ROW_KEY}, low bigint, count int, anchor bigint, span bigint"),
+            _emit_spans(unit, length, core), f"row_key {ROW_KEY}, low bigint, count int, anchor bigint, span bigint"),
         "spans")
     # Counts are stored before they are joined back, so that Spark can split a frequent anchor over tasks.
     frequent = materialize(
@@ -173,14 +180,28 @@ def repeated_passages(texts: DataFrame, unit: str, length: int, index: Callable)
         F.count("*").alias("copies"), F.min(F.struct("row_key", "low", "count")).alias("one")), "different-spans")
     copied = shared.join(different.where("copies > 1").select("anchor", "span"), ["anchor", "span"]).select(
         "row_key", F.col("low").alias("start"), (F.col("low") + F.col("count") - 1 + length).alias("end"))
-    mixed = different.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1").select("anchor")
-    wanted = different.join(mixed, "anchor").groupBy("one.row_key").agg(
-        F.collect_list(F.struct("one.low", "one.count", "anchor", "copies")).alias("wanted"))
-    segments = texts.join(wanted, "row_key").mapInArrow(
-        _cut_segments(unit, length), f"anchor bigint, copies bigint, row_key {ROW_KEY}, low bigint, units binary")
-    partly = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _search_shards(index, unit, length), f"row_key {ROW_KEY}, start bigint, end bigint")
-    return copied.unionByName(partly)
+    mixed = materialize(different.groupBy("anchor").agg(
+        F.count("*").alias("spans"), F.sum(F.col("one.count") + length - 1).alias("units")).where("spans > 1"), "mixed-anchors")
+
+    def segments(anchors: DataFrame) -> DataFrame:
+        wanted = different.join(anchors.select("anchor"), "anchor").groupBy("one.row_key").agg(
+            F.collect_list(F.struct("one.low", "one.count", "anchor", "copies")).alias("wanted"))
+        return texts.join(wanted, "row_key").mapInArrow(
+            _cut_segments(unit, length), f"anchor bigint, copies bigint, row_key {ROW_KEY}, low bigint, units binary")
+
+    small = segments(mixed.where(F.col("units") <= SHARD_UNITS))
+    partly = small.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _search_shards(index, unit, length, SHARD_UNITS), f"row_key {ROW_KEY}, start bigint, end bigint")
+    found = copied.unionByName(partly)
+    large = mixed.where(F.col("units") > SHARD_UNITS)
+    if large.isEmpty():
+        return found
+    piece = F.struct(F.xxhash64("row_key", "low").alias("a"), F.hash("row_key", "low").alias("b")).alias("piece")
+    pieces = materialize(segments(large).select(piece, "row_key", "low", F.col("units").alias("text")), "large-anchors")
+    again = repeated_passages(pieces.select(F.col("piece").alias("row_key"), "text"), unit, length, index, min(length, 2 * core))
+    origin = pieces.select("piece", F.col("row_key").alias("of"), "low").distinct()
+    return found.unionByName(again.join(origin, again["row_key"] == origin["piece"]).select(
+        F.col("of").alias("row_key"), (F.col("start") + F.col("low")).alias("start"), (F.col("end") + F.col("low")).alias("end")))
 
 
 def covered(ranges: list[dict] | None, size: int) -> list[tuple[int, int]]:

@@ -67,8 +67,9 @@ BYTE_UNITS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The column's UTF-8 bytes and the n + 1 offsets of its texts."""
-    column = column.cast(pa.large_string()).fill_null("") if column.null_count else column.cast(pa.large_string())
+    """The column's bytes (UTF-8 for texts) and the n + 1 offsets of its texts."""
+    column = column.cast(pa.large_binary())
+    column = column.fill_null(b"") if column.null_count else column
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

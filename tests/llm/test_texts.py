@@ -10,9 +10,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from churnwise.llm import similar_texts
+from churnwise.llm import passages, similar_texts
 from churnwise.llm.byte_repeats import remove_repeated_bytes
+from churnwise.llm.byte_repeats import repeated_windows as byte_windows
 from churnwise.llm.decontamination import find_passages, remove_contaminated
+from churnwise.llm.fm_index import repeated_windows as word_windows
 from churnwise.llm.licences import find_licences
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.word_repeats import remove_repeated_words
@@ -74,6 +76,33 @@ def test_repeated_bytes_go(docs, rows, length):
     assert Counter(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("unit, length, phrase", [("word", 10, 2), ("word", 10, 7), ("word", 10, 9), ("byte", 40, 30)])
+def test_common_phrases_fill_no_shard(spark, monkeypatch, unit, length, phrase):
+    """A phrase that all texts hold amid different words is found where more repeats, in shards of bounded size."""
+    monkeypatch.setattr(passages, "SHARD_UNITS", 1500)
+    search = word_windows if unit == "word" else byte_windows
+
+    def index(texts, asked, length):
+        assert sum(map(len, texts)) <= 2 * 1500
+        return search(texts, asked, length)
+
+    rng = random.Random(8)
+    common = [f"p{i}" for i in range(phrase)] if unit == "word" else ["p" * phrase]
+    rows = []
+    for i in range(400):
+        before, after = ([f"{rng.randrange(10**6)}" for _ in range(12)] for _ in "ab")
+        if i % 40 == 1:
+            after = rows[-1][1].split()[12 + len(common):]  # with the phrase, a longer passage of the text before
+        rows.append((i, " ".join(before + common + after)))
+    texts = passages.keyed_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    ranges = passages.repeated_passages(texts, unit, length, index)
+    found = {}
+    for r in ranges.join(texts.select("row_key", "row.doc_id").distinct(), "row_key").collect():
+        found.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    units = [t.split() if unit == "word" else t.encode() for _, t in rows]
+    assert found == {i: {k for k, m in enumerate(marks) if m} for i, marks in enumerate(covered(units, length)) if any(marks)}
+
+
 def groups(rows, words, percent):
     """Smallest id of each text's group, by comparing all pairs."""
     sets = []
