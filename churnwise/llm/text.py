@@ -17,8 +17,6 @@ import pyarrow as pa
 CHUNK_BYTES = 500_000
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
-# Separators for terms, which are runs of letters: everything in ASCII but letters.
-NOT_LETTER = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 

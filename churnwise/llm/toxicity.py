@@ -1,108 +1,59 @@
 """Scores texts for toxicity with two language models, one of toxic and one of ordinary texts.
 
-Terms are word stems: the first letters of lower-cased words, so that endings don't split the counts of
-an expression. As in Kneser-Ney smoothing, the models count in how many contexts a term appears (here:
-texts), not how often, so one text that repeats itself can't shape a model, and each count is
-discounted in favour of a backoff distribution. That distribution is shared: the contexts of a term in
-both classes together. The discount grows with the sampling error of the count, so rare expressions
-have the same probability in both models, and only terms that one class truly prefers move the
-score, which is the difference of the two log-likelihoods per term.
-
-Terms are hashed into ``TERMS`` buckets, so the count tables have one fixed size, whatever the vocabulary.
-They hold every labelled text. Counts of two halves of the texts are kept apart: each half is scored
+Terms are whole lower-cased words. As in Kneser-Ney smoothing, the models count in how many contexts a
+term appears (here: texts), not how often, so one text that repeats itself can't shape a model, and each
+count is discounted in favour of a backoff distribution. That distribution is shared: the contexts of a
+term in both classes together. The discount grows with the sampling error of the count, so rare
+expressions have the same probability in both models, and only terms that one class truly prefers move
+the score, which is the difference of the two log-likelihoods per term.
+
+The vocabulary is a table that grows with the labelled texts; the terms that a class prefers are joined
+to the words of each text. Counts of two halves of the texts are kept apart: each half is scored
 by the other's models to fit the logistic curve that turns differences into probabilities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.text import LOWER, NOT_LETTER, chunks, word_bounds, word_units
+from churnwise.llm.passages import keyed_texts
 from churnwise.session import materialize
 
-STEM_BYTES = 4
-TERMS = 1 << 18
-SLICES = 32
+WORD = r"[^\x00-@\[-`\x7B-\x7F]+"  # all but letters separates words in ASCII
 DISCOUNT = 3.0  # standard errors
 CURVE_SAMPLE = 50_000
 THRESHOLD = 0.7
+MODELS = {"full": (0, 1), "by_0": (0,), "by_1": (1,)}  # the halves that each model learns from
 
 
-def stem_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Index of the first text of a chunk, the bucket of each word's stem, and the offsets of each text's words."""
-    for first, data, offsets in chunks(column):
-        data = LOWER[data]
-        starts, ends, at = word_bounds(data, offsets, NOT_LETTER)
-        stems = word_units(data, starts, np.minimum(ends, starts + STEM_BYTES))
-        yield first, (stems & np.uint64(TERMS - 1)).astype(np.int64), at
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(4 * TERMS, np.int32)  # half, then class
-    for batch in batches:
-        group = (2 * batch.column("half").to_numpy() + batch.column("label").to_numpy()).astype(np.int64)
-        for first, terms, offsets in stem_chunks(batch.column("text")):
-            text = np.repeat(first + np.arange(len(offsets) - 1), np.diff(offsets))
-            once = np.unique(text * TERMS + terms)
-            where, times = np.unique(group[once // TERMS] * TERMS + once % TERMS, return_counts=True)
-            counts[where] += times.astype(np.int32)
-    parts = counts.reshape(4, SLICES, -1).transpose(1, 0, 2)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(range(SLICES), pa.int32()), pa.array([np.ascontiguousarray(p).tobytes() for p in parts], pa.binary())],
-        ["slice", "counts"])
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-            total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
-                                     ["slice", "counts"])
-
+def terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
-def term_counts(labelled: DataFrame) -> np.ndarray:
-    """Texts by half, class and term, over all of ``text``, ``label`` (0 or 1) and ``half`` (0 or 1).
 
-    Tasks send sums of fixed size, which are added slice by slice; the driver gets one table of 4 * TERMS.
-    """
-    sums = labelled.select("text", "label", "half").mapInArrow(_count, "slice int, counts binary").repartition(
-        SLICES, "slice").mapInArrow(_add_up, "slice int, counts binary").collect()
-    counts = np.zeros((SLICES, 4, TERMS // SLICES), np.int64)
-    for row in sums:
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64).reshape(4, -1)
-    return counts.transpose(1, 0, 2).reshape(2, 2, TERMS)
-
-
-def preference(counts: np.ndarray) -> np.ndarray:
-    """Per term, its log probability in toxic texts minus that in ordinary ones, from texts by class and term."""
-    backoff = (counts.sum(axis=0) + 1e-6) / (counts.sum() + 1e-6 * TERMS)
+def preference(toxic: Column, ordinary: Column, all_toxic: int, all_ordinary: int) -> Column:
+    """A term's log probability in toxic texts minus that in ordinary ones, from its texts and those of all terms."""
+    backoff = (toxic + ordinary) / float(max(all_toxic + all_ordinary, 1))
     logs = []
-    for own in counts:
-        expected = max(own.sum(), 1) * backoff
+    for own, total in ((toxic, float(max(all_toxic, 1))), (ordinary, float(max(all_ordinary, 1)))):
+        expected = backoff * total
         beyond = own - expected
-        beyond = np.sign(beyond) * np.maximum(np.abs(beyond) - DISCOUNT * np.sqrt(expected + 0.25), 0)
-        logs.append(np.log((1.001 * expected + beyond) / max(own.sum(), 1)))
-    return (logs[1] - logs[0]).astype(np.float32)
+        beyond = F.signum(beyond) * F.greatest(F.abs(beyond) - DISCOUNT * F.sqrt(expected + 0.25), F.lit(0.0))
+        logs.append(F.log((1.001 * expected + beyond) / total))
+    return F.when(toxic + ordinary > 0, logs[0] - logs[1]).otherwise(0.0)
 
 
-def _prefer(tables: np.ndarray) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            means = np.zeros((batch.num_rows, len(tables)))
-            for first, terms, offsets in stem_chunks(batch.column("text")):
-                sizes = np.maximum(np.diff(offsets), 1)
-                for k, table in enumerate(tables):
-                    sums = np.concatenate([[0], np.cumsum(table[terms], dtype=np.float64)])
-                    means[first: first + len(sizes), k] = (sums[offsets[1:]] - sums[offsets[:-1]]) / sizes
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, means.T)], ["row", "full", "by_0", "by_1"])
-
-    return run
+def term_weights(labelled: DataFrame) -> DataFrame:
+    """``term`` and its preference by each model, for terms that have any, from ``text``, ``label`` and ``half`` (0 or 1)."""
+    cells = [(half, label) for half in (0, 1) for label in (0, 1)]
+    counts = materialize(labelled.select("label", "half", F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).groupBy("term").agg(
+        *[F.count_if((F.col("half") == h) & (F.col("label") == c)).alias(f"n{h}{c}") for h, c in cells]), "term-counts")
+    total = counts.agg(*[F.coalesce(F.sum(f"n{h}{c}"), F.lit(0)).alias(f"n{h}{c}") for h, c in cells]).first()
+    weights = counts.select("term", *[preference(
+        sum(F.col(f"n{h}1") for h in halves), sum(F.col(f"n{h}0") for h in halves),
+        sum(total[f"n{h}1"] for h in halves), sum(total[f"n{h}0"] for h in halves)).alias(name) for name, halves in MODELS.items()])
+    return materialize(weights.where(F.greatest(*[F.abs(name) for name in MODELS]) > 1e-9), "term-weights")
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -133,12 +84,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, identity: str = "doc_id",
     labels = labels.where(F.col("toxic").isin(0, 1)).select(
         F.col(identity).alias("labelled"), F.col("toxic").cast("int").alias("label"))
     half = F.pmod(F.xxhash64("labelled"), F.lit(2)).cast("int").alias("half")
-    counts = term_counts(docs.select(identity, "text").join(labels, F.col(identity) == F.col("labelled")).select("text", "label", half))
-    tables = np.stack([preference(counts.sum(axis=0)), preference(counts[0]), preference(counts[1])])
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
-    kind = rows.schema["row"].dataType.simpleString()
-    scored = materialize(rows.mapInArrow(_prefer(tables), f"row {kind}, full double, by_0 double, by_1 double"), "toxicity")
+    weights = term_weights(docs.select(identity, "text").join(labels, F.col(identity) == F.col("labelled")).select("text", "label", half))
+    rows = keyed_texts(docs)
+    # Rows that repeat exactly share a key, which leaves their mean as it is.
+    means = rows.select("row_key", F.explode(terms(F.col("text"))).alias("term")).join(weights, "term", "left").groupBy("row_key").agg(
+        *[F.avg(F.coalesce(name, F.lit(0.0))).alias(name) for name in MODELS])
+    scored = materialize(rows.select("row", "row_key").join(means, "row_key", "left").select(
+        "row", *[F.coalesce(name, F.lit(0.0)).alias(name) for name in MODELS]), "toxicity")
     other = F.when(half == 0, F.col("by_1")).otherwise(F.col("by_0"))
     sample = scored.join(labels, F.col(f"row.{identity}") == F.col("labelled")).orderBy(F.xxhash64("labelled")).limit(
         CURVE_SAMPLE).select(other.alias("x"), "label").toPandas()

@@ -38,6 +38,16 @@ def test_scores_of_odd_texts_and_labels(spark, score, label):
     assert score(docs.limit(0), spark.createDataFrame([], f"doc_id long, {label} int")).count() == 0
 
 
+def test_words_that_begin_alike_are_told_apart(spark):
+    """The made-up words differ only after their first letters, in Latin and in Chinese script."""
+    for toxic, ordinary in (("grumbleworth", "grumblebee"), ("中恶语", "中好话")):
+        rows = [(i, f"some text {i} has {toxic if i % 2 else ordinary} in it") for i in range(400)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int")
+        found = score_toxicity(docs, labels).where("row.doc_id >= 300").collect()
+        assert len(found) == 100 and all(r.predicted == r.row.doc_id % 2 for r in found)
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "LIST_SIZE", 40)
     monkeypatch.setattr(nearest, "BLOCK", 100)
