@@ -58,9 +58,10 @@ def draw_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``edge`` is the finest bucket in which the target falls; its documents share what is left, ``rest``.
     """
-    copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
+    words = F.round("target").cast("long")  # copies and rest both follow from whole words, so the rest is below one copy
+    copies = F.coalesce(F.floor(F.try_divide(words, F.col("source_size"))), F.lit(0)).cast("long")
     plan = targets.withColumn("copies", copies)
-    plan = plan.withColumn("rest", F.round("target").cast("long") - F.col("copies") * F.col("source_size"))
+    plan = plan.withColumn("rest", words - F.col("copies") * F.col("source_size"))
     found = plan.select(F.col("source").alias("s"), "rest", F.lit(0).cast("long").alias("edge"))
     for level in range(1, LEVELS + 1):
         bits = (LEVELS - level) * BUCKET_BITS

@@ -171,6 +171,12 @@ def test_mix_meets_targets(docs, rows):
     assert (by_source["taken"] - by_source["target"]).abs().max() <= 2  # a repeated row shares its draw
 
 
+@pytest.mark.parametrize("share, words", [(0.996, 100), (1.996, 200), (0.994, 99), (1.004, 100)])
+def test_targets_just_below_whole_copies_are_met(spark, share, words):
+    docs = spark.createDataFrame([(i, "a b c d e", "s") for i in range(20)], "doc_id long, text string, source string")
+    assert sum(r.taken for r in mix_sources(docs, share=share).collect()) == words
+
+
 def test_benchmark_passages_are_found_with_words_replaced(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
