@@ -54,10 +54,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with ``taken``, the words that a mix to target weights takes of each; 0 leaves it out."""
+    """The documents that a mix to target weights takes, each once, with ``taken``, the words it takes of them.
+
+    A document enters the mix ``taken // size`` times whole, and once more with its first ``taken % size``
+    words if that is above 0. Documents of which nothing is taken go.
+    """
     measured = measure(docs, "doc_id", "text")
     sized = materialize(measured.select("source", "size", "draw"), "mix-sizes")
-    return take(measured, draw_plan(sized, source_targets(sized)))
+    return take(measured, draw_plan(sized, source_targets(sized))).where("taken > 0")
 
 
 STAGES = [

@@ -177,6 +177,14 @@ def test_targets_just_below_whole_copies_are_met(spark, share, words):
     assert sum(r.taken for r in mix_sources(docs, share=share).collect()) == words
 
 
+def test_mixed_corpus_holds_only_what_is_taken(spark):
+    rows = [(i, "a b c d", "stu"[i % 3]) for i in range(90)] + [(100, "", "s"), (101, None, "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.doc_id for r in mix_sources(docs).collect() if r.taken}
+    found = corpus_pipeline.mix(spark, docs, "").collect()
+    assert len(taken) < 90 and {r.doc_id for r in found} == taken and len(found) == len(taken)
+
+
 def test_benchmark_passages_are_found_with_words_replaced(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
