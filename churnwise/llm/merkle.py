@@ -238,7 +238,9 @@ def build_manifest(docs: DataFrame, leaf: Column, claimed: Column | None = None,
     """
     row = F.struct(*[F.col(f"`{c}`") for c in dict.fromkeys([identity, *carry])]).alias("row")
     rows = docs.select(row, F.col(source).cast("string").alias("tree"), leaf.alias("leaf"), (leaf if claimed is None else claimed).alias("claimed"))
-    leaves = number_leaves(rows.withColumn("identity", F.col(f"row.`{identity}`")), "identity", "leaf").drop("identity")
+    # Stored first: sorting samples its input before it reads it, and the texts should be read once.
+    digests = materialize(rows.withColumn("identity", F.col(f"row.`{identity}`")), "manifest-digests")
+    leaves = number_leaves(digests, "identity", "leaf").drop("identity")
     sources, roots = build_trees(leaves)
     # All roots form one tree; their sources' names order them.
     roots = number_leaves(roots.select(F.lit("").alias("tree"), F.col("tree").alias("source"), "leaf"), "source")
