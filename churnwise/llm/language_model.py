@@ -28,8 +28,10 @@ from churnwise.session import materialize
 ORDER = 2
 PIECE_BYTES = 6_000_000
 BUCKET_BYTES = 10_000_000  # of text for which one bucket holds the n-grams
+BUCKETS = 1000  # at least, so that no message between a piece and a bucket is large
 BLOCK_BITS = 11  # binary digits of the number of rows that travel together at most
-DELETED = 10  # one in so many training texts is deleted to learn the weights
+SHARE_DELETED = 10  # one in so many training texts is deleted to learn the weights
+PARTS, SCORED, KEPT, DELETED = 3, 0, 1, 2  # texts that are only scored, that are counted, and that are deleted at first
 START, END = np.uint64(0x53), np.uint64(0x45)
 _TAG = np.uint64(7)  # the lowest bits of an n-gram's fingerprint are its length, 0 for the start of a text
 STEPS = 4.0  # steps of a doubling in which frequencies are told apart to learn the weights
@@ -58,6 +60,12 @@ def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
+def homes(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each n-gram, and the n-grams' order by bucket."""
+    home = (keys % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.uint64)  # short numbers sort faster
+    return home, np.argsort(home, kind="stable")
+
+
 def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The rows of a batch, block by block, in pieces of about ``PIECE_BYTES`` of text."""
     blocks = batch.column("block").to_numpy(zero_copy_only=False)
@@ -72,12 +80,13 @@ def _ask(order: int, buckets: int) -> Callable:
         for batch in batches:
             for piece in pieces(batch):
                 grams, offsets = ngrams(piece.column("text"), order)
-                keys, which = np.unique(grams, return_inverse=True)
-                part = np.repeat(piece.column("part").to_numpy(zero_copy_only=False), np.diff(offsets))
-                counts = [np.bincount(which.ravel(), np.tile(part == p, order), len(keys)).astype(np.uint32) for p in (1, 2)]
-                home = keys % np.uint64(buckets)
-                by_home = np.argsort(home, kind="stable")
-                cuts = np.searchsorted(home[by_home], np.arange(buckets + 1))
+                keys = np.sort(grams, axis=None)
+                firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+                part = piece.column("block")[0].as_py() % PARTS
+                counts = [np.diff(firsts, append=len(keys)).astype(np.uint32) * np.uint32(part == p) for p in (KEPT, DELETED)]
+                keys = keys[firsts]
+                home, by_home = homes(keys, buckets)
+                cuts = np.concatenate([[0], np.bincount(home, minlength=buckets).cumsum()])
                 used = np.flatnonzero(np.diff(cuts))
                 cells = [[a[by_home[cuts[b]: cuts[b + 1]]].tobytes() for b in used] for a in (keys, *counts)]
                 same = lambda value: pa.array(np.full(len(used), value))
@@ -148,7 +157,7 @@ def _read_answers(use: Callable, order: int, buckets: int) -> Callable:
                 counts = []
                 for c in ("kept", "deleted"):
                     counts.append(np.zeros(len(keys), np.int64))
-                    counts[-1][np.argsort(keys % np.uint64(buckets), kind="stable")] = np.frombuffer(
+                    counts[-1][homes(keys, buckets)[1]] = np.frombuffer(
                         b"".join(a[c] for a in answers[at[first]]), np.int64)
                     counts[-1][keys == 0] = 0
                 yield use(piece, grams, offsets, *[c[which].reshape(grams.shape) for c in counts])
@@ -244,15 +253,15 @@ def score_texts(docs: DataFrame, learn: Column | None = None, order: int = ORDER
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
     learned = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
-    deleted = F.pmod(F.xxhash64("text"), F.lit(DELETED)) == 0
-    part = F.when(~learned, 0).when(deleted, 2).otherwise(1)
+    deleted = F.pmod(F.xxhash64("text"), F.lit(SHARE_DELETED)) == 0
+    part = F.when(~learned, SCORED).when(deleted, DELETED).otherwise(KEPT)
     texts = docs.select(others, "text", part.alias("part"), F.monotonically_increasing_id().alias("at"))
-    block = F.shiftright("at", BLOCK_BITS) * 2 + (F.col("part") == 2).cast("long")
-    texts = materialize(texts.withColumn("block", block), "language-model-texts")
+    block = F.shiftright("at", BLOCK_BITS) * PARTS + F.col("part")
+    texts = materialize(texts.withColumn("block", block).drop("part"), "language-model-texts")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
+    buckets = max(BUCKETS, size // BUCKET_BYTES)
 
-    asked = texts.select("text", "part", "at", "block").mapInArrow(
+    asked = texts.select("text", "at", "block").mapInArrow(
         _ask(order, buckets), "block long, piece long, bucket long, keys binary, kept binary, deleted binary")
     answers = materialize(asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _answer, "block long, piece long, bucket long, kept binary, deleted binary, kept_words long, deleted_words long, vocabulary long"), "ngram-counts")
@@ -264,7 +273,7 @@ def score_texts(docs: DataFrame, learn: Column | None = None, order: int = ORDER
         both = both.repartition("block").sortWithinPartitions("block", F.col("bucket").isNull(), "piece", "bucket", "at")
         return both.mapInArrow(_read_answers(use, order, buckets), schema)
 
-    cells = with_answers(F.col("block") % 2 == 1, _weigh(kept_words), "cell array<long>, n long")
+    cells = with_answers(F.col("block") % PARTS == DELETED, _weigh(kept_words), "cell array<long>, n long")
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     table = np.array(cells["cell"].tolist(), np.int64).reshape(-1, order + 1)
     weights = learn_weights(table, cells["n"].to_numpy(float), vocabulary)

@@ -39,7 +39,7 @@ def test_scores_follow_from_counts(spark, monkeypatch, rows, order):
     """Small pieces, blocks and buckets: counts of one n-gram come from many tasks."""
     monkeypatch.setattr(language_model, "PIECE_BYTES", 700)
     monkeypatch.setattr(language_model, "BLOCK_BITS", 5)
-    monkeypatch.setattr(language_model, "BUCKET_BYTES", 3000)
+    monkeypatch.setattr(language_model, "BUCKETS", 7)
     learned, used = {}, language_model.learn_weights
     monkeypatch.setattr(language_model, "learn_weights", lambda *a: learned.setdefault("weights", used(*a)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, score long").repartition(3)
