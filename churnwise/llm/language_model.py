@@ -33,10 +33,20 @@ BLOCK_BITS = 11  # binary digits of the number of rows that travel together at m
 SHARE_DELETED = 10  # one in so many training texts is deleted to learn the weights
 PARTS, SCORED, KEPT, DELETED = 3, 0, 1, 2  # texts that are only scored, that are counted, and that are deleted at first
 START, END = np.uint64(0x53), np.uint64(0x45)
-_TAG = np.uint64(7)  # the lowest bits of an n-gram's fingerprint are its length, 0 for the start of a text
+_SHIFT = np.uint64(8)  # fingerprints have 56 bits,
+_TAG = np.uint64(7)  # the lowest of which are the n-gram's length, 0 for the start of a text
 STEPS = 4.0  # steps of a doubling in which frequencies are told apart to learn the weights
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers with all their lowest bytes first, then the next: the high bytes of sorted or small numbers compress to little."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of the n-grams that end at each token of some texts, by length - 1, and the tokens' offsets.
 
@@ -53,9 +63,9 @@ def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     first[offsets[:-1]] = True
     place = np.arange(len(units)) - np.repeat(offsets[:-1], np.diff(offsets))
     grams = np.zeros((order, len(units)), np.uint64)
-    grams[0] = (mix(units) & ~_TAG) | np.where(first, np.uint64(0), np.uint64(1))
+    grams[0] = (mix(units) >> _SHIFT & ~_TAG) | np.where(first, np.uint64(0), np.uint64(1))
     for k in range(1, order):
-        longer = mix(grams[k - 1][:-1] * np.uint64(0x9E3779B97F4A7C15) + units[1:]) & ~_TAG
+        longer = mix(grams[k - 1][:-1] * np.uint64(0x9E3779B97F4A7C15) + units[1:]) >> _SHIFT & ~_TAG
         grams[k][1:] = np.where(place[1:] >= k, longer | np.uint64(k + 1), np.uint64(0))
     return grams, offsets
 
@@ -88,7 +98,7 @@ def _ask(order: int, buckets: int) -> Callable:
                 home, by_home = homes(keys, buckets)
                 cuts = np.concatenate([[0], np.bincount(home, minlength=buckets).cumsum()])
                 used = np.flatnonzero(np.diff(cuts))
-                cells = [[a[by_home[cuts[b]: cuts[b + 1]]].tobytes() for b in used] for a in (keys, *counts)]
+                cells = [[pack(a[by_home[cuts[b]: cuts[b + 1]]]) for b in used] for a in (keys // np.uint64(buckets), *counts)]
                 same = lambda value: pa.array(np.full(len(used), value))
                 yield pa.RecordBatch.from_arrays(
                     [same(piece.column("block")[0].as_py()), same(piece.column("at")[0].as_py()), pa.array(used),
@@ -97,32 +107,33 @@ def _ask(order: int, buckets: int) -> Callable:
     return run
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(buckets: int) -> Callable:
     """Sum the counts of a bucket's n-grams over all pieces and give each piece those it asked for."""
-    def answers() -> pa.RecordBatch:
-        keys, kept, deleted = (np.concatenate([np.frombuffer(r[c], t) for r in asked]) for c, t in
-                               (("keys", np.uint64), ("kept", np.uint32), ("deleted", np.uint32)))
+    def answers(asked: list[dict]) -> pa.RecordBatch:
+        keys, *counts = (np.concatenate([unpack(r[c]) for r in asked]) for c in ("keys", "kept", "deleted"))
         found, which = np.unique(keys, return_inverse=True)
-        sums = [np.bincount(which, c, len(found)).astype(np.int64) for c in (kept, deleted)]
-        words = (found & _TAG) == 1
+        sums = [np.bincount(which, c, len(found)).astype(np.int64) for c in counts]
+        words = (found * np.uint64(buckets) + np.uint64(asked[0]["bucket"])) & _TAG == 1
         ends = np.cumsum([len(r["keys"]) // 8 for r in asked])[:-1]
-        columns = [[a.tobytes() for a in np.split(s[which], ends)] for s in sums]
-        none = [0] * (len(asked) - 1)
+        columns = [[pack(a) for a in np.split(s[which], ends)] for s in sums]
         totals = [int(s[words].sum()) for s in sums] + [int((words & (sums[0] + sums[1] > 0)).sum())]
         return pa.RecordBatch.from_arrays(
             [pa.array([r[c] for r in asked], pa.int64()) for c in ("block", "piece", "bucket")]
-            + [pa.array(c, pa.binary()) for c in columns] + [pa.array([t, *none], pa.int64()) for t in totals],
+            + [pa.array(c, pa.binary()) for c in columns] + [pa.array([t] + [0] * (len(asked) - 1), pa.int64()) for t in totals],
             ["block", "piece", "bucket", "kept", "deleted", "kept_words", "deleted_words", "vocabulary"])
 
-    asked = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if asked and row["bucket"] != asked[0]["bucket"]:
-                yield answers()
-                asked = []
-            asked.append(row)
-    if asked:
-        yield answers()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if asked and row["bucket"] != asked[0]["bucket"]:
+                    yield answers(asked)
+                    asked = []
+                asked.append(row)
+        if asked:
+            yield answers(asked)
+
+    return run
 
 
 def frequencies(grams: np.ndarray, counts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +168,7 @@ def _read_answers(use: Callable, order: int, buckets: int) -> Callable:
                 counts = []
                 for c in ("kept", "deleted"):
                     counts.append(np.zeros(len(keys), np.int64))
-                    counts[-1][homes(keys, buckets)[1]] = np.frombuffer(
-                        b"".join(a[c] for a in answers[at[first]]), np.int64)
+                    counts[-1][homes(keys, buckets)[1]] = np.concatenate([unpack(a[c]) for a in answers[at[first]]])
                     counts[-1][keys == 0] = 0
                 yield use(piece, grams, offsets, *[c[which].reshape(grams.shape) for c in counts])
 
@@ -264,7 +274,7 @@ def score_texts(docs: DataFrame, learn: Column | None = None, order: int = ORDER
     asked = texts.select("text", "at", "block").mapInArrow(
         _ask(order, buckets), "block long, piece long, bucket long, keys binary, kept binary, deleted binary")
     answers = materialize(asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _answer, "block long, piece long, bucket long, kept binary, deleted binary, kept_words long, deleted_words long, vocabulary long"), "ngram-counts")
+        _answer(buckets), "block long, piece long, bucket long, kept binary, deleted binary, kept_words long, deleted_words long, vocabulary long"), "ngram-counts")
     kept_words, deleted_words, vocabulary = (v or 0 for v in answers.agg(*[F.sum(c) for c in ("kept_words", "deleted_words", "vocabulary")]).first())
     answers = answers.drop("kept_words", "deleted_words", "vocabulary")
 
