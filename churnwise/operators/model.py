@@ -8,14 +8,16 @@ standardised logistic regression fitted by Spark ML, so training data never leav
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.dates import month_date
+from churnwise.session import materialize
 
 MEMBER_FEATURES = ["age", "age_gap", "assessments", "goal_rate", "tenure_days", "tier"]
 
@@ -46,18 +48,67 @@ def feature_rows(user_month_long: DataFrame, vocab: list[str], member_day_featur
     return filled, names + MEMBER_FEATURES
 
 
-def churn_classifier(user_month_long: DataFrame, vocab: list[str], member_day_features: DataFrame,
-                     train_start: str = "2020-01", train_end: str = "2020-11", test_month: str = "2021-01") -> DataFrame:
-    """Fit on the training label months and score every labelled member of the test month."""
-    rows, names = feature_rows(user_month_long, vocab, member_day_features)
-    in_train = (F.col("month") >= F.lit(month_date(train_start))) & (F.col("month") <= F.lit(month_date(train_end)))
-    train = rows.where(in_train & F.col("class").isNotNull()).withColumn("label", F.col("class").cast("double"))
-    test = rows.where(F.col("month") == F.lit(month_date(test_month)))
+def fit(train: DataFrame, names: list[str]) -> Column:
+    """Fit a standardised logistic regression on rows with a ``class`` and return the churn probability as a column.
+
+    The column is an ordinary expression over the features, so scoring needs neither the model object nor a UDF.
+    """
+    labelled = train.where("class is not null").withColumn("label", F.col("class").cast("double"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select("party_id", "month", vector_to_array("probability")[1].alias("churn_probability"))
+    _, scaler, regression = pipeline.fit(labelled).stages
+    linear = F.lit(float(regression.intercept))
+    for name, weight, mean, deviation in zip(names, regression.coefficients, scaler.mean, scaler.std):
+        if deviation > 0:
+            linear = linear + (F.col(name) - float(mean)) * float(weight / deviation)
+    return 1 / (1 + F.exp(-linear))
+
+
+def churn_classifier(user_month_long: DataFrame, vocab: list[str], member_day_features: DataFrame,
+                     train_start: str = "2020-01", train_end: str = "2020-11", test_month: str = "2021-01") -> DataFrame:
+    """Fit on the training label months and score every labelled member of the test month."""
+    rows, names = feature_rows(user_month_long, vocab, member_day_features)
+    rows = materialize(rows, "churn-features")
+    train = rows.where(F.col("month").between(F.lit(month_date(train_start)), F.lit(month_date(train_end))))
+    test = rows.where(F.col("month") == F.lit(month_date(test_month)))
+    return test.select("party_id", "month", fit(train, names).alias("churn_probability"))
+
+
+def score_folds(rows: DataFrame, names: list[str], folds: DataFrame) -> DataFrame:
+    """Train a model on each fold's training months and score its test month: fold, test_month, party_id, class, churn_probability.
+
+    ``folds`` has fold, month and role, and at most a row per fold and month. Features of a month use nothing dated after it.
+    """
+    months: dict[int, dict[str, list]] = {}
+    for r in folds.collect():
+        months.setdefault(r["fold"], {"train": [], "test": []})[r["role"]].append(r["month"])
+    scored = [rows.where(F.col("month").isin(m["test"])).select(
+        F.lit(fold).alias("fold"), F.col("month").alias("test_month"), "party_id", "class",
+        fit(rows.where(F.col("month").isin(m["train"])), names).alias("churn_probability")) for fold, m in sorted(months.items())]
+    empty = rows.sparkSession.createDataFrame([], "fold int, test_month date, party_id bigint, class int, churn_probability double")
+    return reduce(DataFrame.union, scored, empty)
+
+
+def area_under_curve(scores: DataFrame, keys: list[str], score: str = "churn_probability", parts: int = 1000) -> DataFrame:
+    """Per ``keys``: members, churned, and the share of pairs of a churned and a retained member that the score ranks rightly.
+
+    Ties count half. Equal scores are counted first. Counts are then ranked within ``parts`` ranges of the score
+    (0 to 1), and only the ranges' totals are added up in order, so no task sorts all scores of a key.
+    """
+    counts = scores.groupBy(*keys, F.col(score).alias("s")).agg(
+        F.sum("class").cast("bigint").alias("churned"), F.sum(1 - F.col("class")).cast("bigint").alias("stayed"))
+    counts = counts.withColumn("part", F.floor(F.col("s") * parts))
+    before = lambda by, order: F.coalesce(F.sum("stayed").over(
+        Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = counts.withColumn("lower", before([*keys, "part"], "s"))
+    parts_ = within.groupBy(*keys, "part").agg(
+        F.sum("churned").alias("churned"), F.sum("stayed").alias("stayed"),
+        F.sum(F.col("churned") * (F.col("lower") + F.col("stayed") / 2.0)).alias("right"))
+    total = parts_.withColumn("lower", before(keys, "part")).groupBy(*keys).agg(
+        F.sum("churned").alias("churned"), F.sum("stayed").alias("stayed"),
+        F.sum(F.col("right") + F.col("churned") * F.col("lower")).alias("right"))
+    return total.select(*keys, (F.col("churned") + F.col("stayed")).alias("members"), "churned",
+                        F.try_divide(F.col("right"), F.col("churned") * F.col("stayed")).alias("auc"))

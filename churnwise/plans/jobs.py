@@ -337,6 +337,54 @@ def session_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_frequency(session_behaviour(spark, data_dir))
 
 
+# Members over time and paths through the app --------------------------------------------------
+
+def member_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.history import member_state_history as history
+
+    return history(tables.read_member_days(spark, data_dir))
+
+
+def session_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.history import session_state_as_of as as_of
+
+    return as_of(materialize(session_behaviour(spark, data_dir).select("party_id", "month", "session_id", "session_date"), "session-dates"),
+                 members.member_day_features(tables.read_member_days(spark, data_dir)))
+
+
+def churn_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.history import churn_survival as survival
+
+    return survival(churn_label_table(spark, data_dir), snapshot(spark, data_dir), member_state_history(spark, data_dir))
+
+
+def _category_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.paths import category_steps
+
+    return category_steps(valid_views(spark, data_dir, months=(labels.LABEL_START, labels.LABEL_END)), tables.read_page_codes(spark, data_dir))
+
+
+def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.paths import category_transitions as transitions
+
+    return transitions(_category_steps(spark, data_dir), churn_label_table(spark, data_dir))
+
+
+def frequent_category_paths(spark: SparkSession, data_dir: str, min_share: float = 5.0, min_sessions: int = 10) -> DataFrame:
+    from churnwise.operators.paths import frequent_category_paths as paths
+
+    return paths(_category_steps(spark, data_dir), churn_label_table(spark, data_dir), min_share, min_sessions)
+
+
+def page_audience_overlap(spark: SparkSession, data_dir: str, start: str = "2020-01", end: str = "2021-03") -> DataFrame:
+    """Stores a summary per page and month, then answers the range from the stored summaries."""
+    from churnwise.operators.audience import page_audience_overlap as overlap
+    from churnwise.operators.audience import page_month_summaries
+
+    summaries = materialize(page_month_summaries(valid_views(spark, data_dir, months=(start, end)), tables.read_page_codes(spark, data_dir)), "page-audiences")
+    return overlap(summaries, start, end)
+
+
 # User-month features and cohorts -------------------------------------------------------------
 
 def pages_per_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -570,6 +618,21 @@ def scan_missions_with_previous(spark: SparkSession, data_dir: str, month: str =
     return scan(tables.read_goal_missions(spark, data_dir), month, first_month)
 
 
+def month_bundle(spark: SparkSession, data_dir: str, start: str = "2020-06", end: str = "2020-08", first_month: str = "2020-01"):
+    """The three inputs of a monthly feature run, limited to its months."""
+    from churnwise.sources.scans import scan_month_bundle as scan
+
+    return scan(*[tables.read_table(spark, data_dir, n) for n in ("app_log", "member_days", "goal_missions")], start, end, first_month)
+
+
+def scan_month_bundle(spark: SparkSession, data_dir: str, start: str = "2020-06", end: str = "2020-08",
+                      first_month: str = "2020-01") -> DataFrame:
+    """Control totals of the inputs of a monthly feature run."""
+    from churnwise.sources.scans import bundle_totals
+
+    return bundle_totals(month_bundle(spark, data_dir, start, end, first_month))
+
+
 def _ingest(spark: SparkSession, data_dir: str, name: str):
     from churnwise.sources import ingest
 
@@ -660,3 +723,23 @@ def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = pages.category_vocabulary(tables.read_page_codes(spark, data_dir), 1)
     return classify(user_month_features(spark, data_dir), vocab,
                     members.member_day_features(tables.read_member_days(spark, data_dir)))
+
+
+def churn_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored test scores of every chronological fold: fold, test_month, party_id, class, churn_probability."""
+    from churnwise.operators.features import chronological_folds as folds
+    from churnwise.operators.model import feature_rows, score_folds
+    from churnwise.operators.user_features import user_month_features as features
+
+    pages_ = tables.read_page_codes(spark, data_dir)
+    label_table = materialize(churn_label_table(spark, data_dir), "churn-labels")
+    long_form = features(valid_views(spark, data_dir), pages_, snapshot(spark, data_dir), label_table)
+    rows, names = feature_rows(long_form, pages.category_vocabulary(pages_, 1),
+                               members.member_day_features(tables.read_member_days(spark, data_dir)))
+    return materialize(score_folds(materialize(rows, "churn-features"), names, folds(label_table)), "churn-fold-scores")
+
+
+def churn_classifier_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.model import area_under_curve
+
+    return area_under_curve(churn_fold_scores(spark, data_dir), ["fold", "test_month"])
