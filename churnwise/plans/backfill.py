@@ -3,8 +3,8 @@
 Each month is written as one partition with dynamic overwrite, then a completion marker for the
 month is written. A rerun skips months with a marker and rebuilds every other month, so a month
 left half-written by a stop is redone and replaced whole. The demographic code table is fitted
-once over the whole range and stored with the output, so every month uses the same coding and
-the final table equals an uninterrupted run.
+once over the whole range and stored with the output, as the churn labels are, so every month uses the
+same coding and the final table equals an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -40,9 +40,12 @@ def backfill_session_features(spark: SparkSession, data_dir: str, out_dir: str,
     from churnwise.plans import jobs
     from churnwise.sources import tables
 
-    codes_path = f"{out_dir}/_codes"
+    labels_path, codes_path = f"{out_dir}/_labels", f"{out_dir}/_codes"
+    if not path_exists(spark, labels_path):
+        jobs.churn_label_table(spark, data_dir).write.mode("overwrite").parquet(labels_path)
+    labels = spark.read.parquet(labels_path)
     if not path_exists(spark, codes_path):
-        codes = members.category_codes(_coded_inputs(spark, data_dir, start, end))
+        codes = members.category_codes(_coded_inputs(spark, data_dir, start, end, labels))
         codes.write.mode("overwrite").parquet(codes_path)
     codes = spark.read.parquet(codes_path)
     member_days = members.member_day_features(tables.read_member_days(spark, data_dir))
@@ -54,7 +57,7 @@ def backfill_session_features(spark: SparkSession, data_dir: str, out_dir: str,
             continue
         if stop_after is not None and built >= stop_after:
             raise StopRequested(f"stopped before {month}")
-        behaviour = jobs.behaviour_with_class(spark, data_dir, month, month)
+        behaviour = jobs.behaviour_with_class(spark, data_dir, month, month, labels)
         rows = sessions.session_features(behaviour, member_days, points, codes)
         write_monthly(rows, f"{out_dir}/table")
         _mark_complete(spark, out_dir, month)
@@ -65,14 +68,14 @@ def backfill_session_features(spark: SparkSession, data_dir: str, out_dir: str,
     return wanted.join(counts, "month", "left").select("month", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def _coded_inputs(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+def _coded_inputs(spark: SparkSession, data_dir: str, start: str, end: str, labels: DataFrame) -> DataFrame:
     """Rows of the whole range's session table carrying the raw demographic values to fit codes on."""
     from churnwise.operators import members, sessions
     from churnwise.operators.missions import daily_points
     from churnwise.plans import jobs
     from churnwise.sources import tables
 
-    behaviour = jobs.behaviour_with_class(spark, data_dir, start, end)
+    behaviour = jobs.behaviour_with_class(spark, data_dir, start, end, labels)
     with_day = sessions.attach_member_day(behaviour, members.member_day_features(tables.read_member_days(spark, data_dir)))
     joined = sessions.attach_daily_points(with_day, daily_points(jobs.missions(spark, data_dir)))
     return joined.select("gender_cd", "push_alarm_yn")

@@ -16,6 +16,7 @@ from churnwise.operators import events, labels, members, pages
 from churnwise.sources import tables
 
 from churnwise.session import materialize, new_run_dir, work_dir
+from churnwise.sources.sinks import path_exists
 from churnwise.sources.sinks import write_monthly as write_months
 
 SNAPSHOT_MONTH = labels.SNAPSHOT_MONTH
@@ -28,9 +29,12 @@ def valid_views(spark: SparkSession, data_dir: str, fmt: str = "compact", months
     return events.clean_events(tables.read_app_log(spark, data_dir), fmt, months=months)
 
 
-def monthly_output(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as one partition per month and return the table read back, columns in their order."""
-    path = new_run_dir(df.sparkSession, name)
+def monthly_output(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as one partition per month and return the dataset read back, columns in their order.
+
+    In a lasting ``out_dir``, months that ``df`` holds are replaced and all others stay. Without one, the run gets a folder of its own.
+    """
+    path = out_dir or new_run_dir(df.sparkSession, name)
     write_months(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
@@ -67,8 +71,8 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str, start: str = "20
     return retention(valid_views(spark, data_dir, months=(start, end)), tables.read_member_days(spark, data_dir), start, end)
 
 
-def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_output(churn_label_table(spark, data_dir), "churn-labels")
+def churn_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return monthly_output(churn_label_table(spark, data_dir), "churn-labels", out_dir)
 
 
 def labels_for_month(spark: SparkSession, data_dir: str, month: str = "2020-06") -> DataFrame:
@@ -284,12 +288,13 @@ def session_gap_days(spark: SparkSession, data_dir: str, span_months: bool = Fal
 
 
 def behaviour_with_class(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,
-                         end: str = labels.LABEL_END) -> DataFrame:
+                         end: str = labels.LABEL_END, label_table: DataFrame | None = None) -> DataFrame:
     from churnwise.operators import sessions
     from churnwise.operators.events import views_in_months
 
     views = views_in_months(valid_views(spark, data_dir, "resplit", (start, end)), start, end)
-    return sessions.session_behaviour_with_class(views, _clean_pages(spark, data_dir), churn_label_table(spark, data_dir))
+    label_table = churn_label_table(spark, data_dir) if label_table is None else label_table
+    return sessions.session_behaviour_with_class(views, _clean_pages(spark, data_dir), label_table)
 
 
 def session_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,19 +302,31 @@ def session_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_feature_table(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,
-                          end: str = labels.LABEL_END) -> DataFrame:
+                          end: str = labels.LABEL_END, codes: DataFrame | None = None) -> DataFrame:
     from churnwise.operators import sessions
     from churnwise.operators.missions import daily_points as points
 
     return sessions.session_features(
         materialize(behaviour_with_class(spark, data_dir, start, end), "sessions"),
         members.member_day_features(tables.read_member_days(spark, data_dir)),
-        points(missions(spark, data_dir)))
+        points(missions(spark, data_dir)), codes)
 
 
 def session_features(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,
-                     end: str = labels.LABEL_END) -> DataFrame:
-    return monthly_output(session_feature_table(spark, data_dir, start, end), "session-features")
+                     end: str = labels.LABEL_END, out_dir: str | None = None) -> DataFrame:
+    """Build the session table of a range of months and put it into the dataset at ``out_dir``, replacing only these months.
+
+    Returns the dataset with all its months. It keeps the demographic codes of its first run, so later months are
+    coded alike; values that the first run did not meet are coded -1.
+    """
+    if out_dir is None:
+        return monthly_output(session_feature_table(spark, data_dir, start, end), "session-features")
+    codes = f"{out_dir}/_codes"
+    if not path_exists(spark, codes):
+        days = members.member_day_features(tables.read_member_days(spark, data_dir))
+        members.category_codes(days).write.mode("overwrite").parquet(codes)
+    table = session_feature_table(spark, data_dir, start, end, spark.read.parquet(codes))
+    return monthly_output(table, "session-features", f"{out_dir}/months")
 
 
 def attach_member_day(spark: SparkSession, data_dir: str) -> DataFrame:

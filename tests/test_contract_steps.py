@@ -75,3 +75,13 @@ def test_last_snapshot_and_month_labels(spark):
     table = spark.sql("select 1L party_id, date'2020-06-01' month, 1 class, date'2020-07-01' reward_expiry, 'Y' reward_status "
                       "union all select 1L, date'2020-07-01', 0, date'2020-07-01', 'N'")
     assert [r["class"] for r in labels_for_month(table, "2020-06").collect()] == [1]
+
+
+def test_session_dataset_keeps_the_months_not_run(spark, sf0001, tmp_path):
+    first = jobs.session_features(spark, sf0001, "2020-05", "2020-06", str(tmp_path / "sessions"))
+    before = {r.month.month: r["count"] for r in first.groupBy("month").count().collect()}
+    may = {f for f in first.inputFiles() if "month=2020-05" in f}
+    both = jobs.session_features(spark, sf0001, "2020-06", "2020-07", str(tmp_path / "sessions"))
+    after = {r.month.month: r["count"] for r in both.groupBy("month").count().collect()}
+    assert set(after) == {5, 6, 7} and {m: after[m] for m in before} == before and may <= set(both.inputFiles())
+    assert both.schema == first.schema
