@@ -47,7 +47,7 @@ def preference(toxic: Column, ordinary: Column, all_toxic: int, all_ordinary: in
 def term_weights(labelled: DataFrame) -> DataFrame:
     """``term`` and its preference by each model, for terms that have any, from ``terms`` (each once), ``label`` and ``half`` (0 or 1)."""
     cells = [(half, label) for half in (0, 1) for label in (0, 1)]
-    counts = materialize(labelled.select("label", "half", F.explode(F.split("terms", " ")).alias("term")).groupBy("term").agg(
+    counts = materialize(labelled.select("label", "half", F.explode(F.split("terms", " ")).alias("term")).where("term != ''").groupBy("term").agg(
         *[F.count_if((F.col("half") == h) & (F.col("label") == c)).alias(f"n{h}{c}") for h, c in cells]), "term-counts")
     total = counts.agg(*[F.coalesce(F.sum(f"n{h}{c}"), F.lit(0)).alias(f"n{h}{c}") for h, c in cells]).first()
     weights = counts.select("term", *[preference(
@@ -85,7 +85,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, identity: str = "doc_id",
         F.col(identity).alias("labelled"), F.col("toxic").cast("int").alias("label"))
     half = F.pmod(F.xxhash64("labelled"), F.lit(2)).cast("int").alias("half")
     # Texts meet their labels with each term once. Both sides are sorted at every size, so that the work grows with the input.
-    once = docs.select(identity, F.array_join(F.array_distinct(terms(F.col("text"))), " ").alias("terms")).where("terms != ''")
+    once = docs.select(identity, F.array_join(F.array_distinct(terms(F.col("text"))), " ").alias("terms"))
     weights = term_weights(once.join(labels.hint("merge"), F.col(identity) == F.col("labelled")).select("terms", "label", half))
     rows = keyed_texts(docs)
     # Rows that repeat exactly share a key, which leaves their mean as it is.
