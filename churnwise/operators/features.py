@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.dates import month_date
+from churnwise.session import materialize
 
 BLOCKS = [("visits", 1), ("visits", 2), ("dwell", 1), ("dwell", 2), ("exit", 1)]
 SCALED_FEATURES = ["page_count", "gap_days", "age", "age_gap", "assessments", "goal_rate", "tenure_days", "tier", "points"]
@@ -55,9 +56,11 @@ def align_feature_schema(wide: DataFrame, feature_names: list[str]) -> DataFrame
 
 
 def session_sequences(sessions: DataFrame, end_month: str = "2020-12", window_months: int = 2,
-                      max_sessions: int = MAX_SESSIONS) -> DataFrame:
+                      max_sessions: int = MAX_SESSIONS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each member's last ``max_sessions`` sessions of the trailing window, as one ordered list.
 
+    Each session has its id, date, page count, gap and points, and the columns ``extra``, such as the visits per category.
+
     To keep the per-member work bounded, the member's active days are counted first and only the
     latest days that can hold the last ``max_sessions`` sessions are kept; the list is then built
     from at most that many sessions plus one day's worth.
@@ -72,11 +75,11 @@ def session_sequences(sessions: DataFrame, end_month: str = "2020-12", window_mo
     candidates = scoped.join(needed, ["party_id", "session_date"], "left_semi")
     w = Window.partitionBy("party_id").orderBy(F.col("session_date").desc(), F.col("session_id").desc())
     last = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_sessions)
-    item = F.struct("session_date", "session_id", "page_count", "gap_days", "points")
-    lists = last.groupBy("party_id").agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    ordered = F.transform("_items", lambda s: F.struct(
-        s["session_id"].alias("session_id"), s["session_date"].alias("session_date"), s["page_count"].alias("page_count"),
-        s["gap_days"].alias("gap_days"), s["points"].alias("points")))
+    order = F.struct("session_date", "session_id", "page_count", "gap_days", "points").alias("order")
+    item = F.struct("session_id", "session_date", "page_count", "gap_days", "points", *extra).alias("session")
+    earlier = lambda a, b: F.when(a["order"] < b["order"], -1).when(a["order"] > b["order"], 1).otherwise(0)
+    lists = last.groupBy("party_id").agg(F.array_sort(F.collect_list(F.struct(order, item)), earlier).alias("_items"))
+    ordered = F.transform("_items", lambda s: s["session"])
     return lists.select("party_id", F.lit(end).alias("end_month"), F.size("_items").cast("int").alias("n_sessions"),
                         ordered.alias("sessions"))
 
@@ -122,3 +125,27 @@ def chronological_folds(labels: DataFrame, min_train: int = 5, gap: int = 1) ->
     test = with_n.where((test_fold >= 1) & (test_fold <= folds)).select("month", test_fold.alias("fold"), F.lit("test").alias("role"))
     both = train.unionByName(test)
     return both.select(F.col("fold").cast("int"), "month", "role")
+
+
+def feature_drift(sessions: DataFrame, train_start: str = "2020-01", train_end: str = "2020-09",
+                  features: list[str] = SCALED_FEATURES) -> DataFrame:
+    """How far each month's values of a feature have moved from those of the training months: 0 is not at all, 1 is no overlap.
+
+    The measure is the largest gap between the two cumulative distributions. Depth-1 category visits count as features too.
+    Equal values are counted first; each month then adds its shares to the negated training shares in order of value.
+    """
+    numbers = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
+    visits = F.transform(F.map_entries("visits_d1"), lambda e: F.struct(
+        F.concat(F.lit("visits_d1_"), e["key"]).alias("feature"), e["value"].cast("double").alias("value")))
+    counts = materialize(sessions.select("month", F.explode(F.concat(numbers, visits)).alias("f")).groupBy("month", "f.feature", "f.value").agg(
+        F.count("*").alias("n")), "feature-counts")
+    shares = lambda table, *keys: table.where("value is not null").withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*keys)))
+    in_train = F.col("month").between(F.lit(month_date(train_start)), F.lit(month_date(train_end)))
+    train = shares(counts.where(in_train).groupBy("feature", "value").agg(F.sum("n").alias("n")), "feature")
+    months = counts.groupBy("month", "feature").agg(F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("rows"))
+    own = shares(counts, "month", "feature").select("month", "feature", "value", "share")
+    against = months.where("rows > 0").join(train, "feature").select("month", "feature", "value", (-F.col("share")).alias("share"))
+    gaps = own.join(train.select("feature").distinct(), "feature", "left_semi").unionByName(against).groupBy("month", "feature", "value").agg(F.sum("share").alias("share"))
+    up_to = Window.partitionBy("month", "feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    drift = gaps.withColumn("gap", F.abs(F.sum("share").over(up_to))).groupBy("month", "feature").agg(F.least(F.max("gap"), F.lit(1.0)).alias("drift"))
+    return months.join(drift, ["month", "feature"], "left").select("month", "feature", "rows", "drift")

@@ -7,6 +7,7 @@ snapshot of 2021-03, the cohort range 2020-06 to 2020-08, a traffic threshold of
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -760,3 +761,30 @@ def churn_classifier_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwise.operators.model import area_under_curve
 
     return area_under_curve(churn_fold_scores(spark, data_dir), ["fold", "test_month"])
+
+
+def session_sequences_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.features import session_sequences as sequences
+
+    return sequences(session_feature_table(spark, data_dir), extra=("visits_d1", "visits_d2"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from churnwise.operators.features import feature_drift as drift
+
+    return drift(session_feature_table(spark, data_dir))
+
+
+def daily_active_members(spark: SparkSession, data_dir: str, first: str = "2020-01-01", last: str = "2021-03-31") -> DataFrame:
+    from churnwise.operators.retention import daily_active_members as active
+
+    views = valid_views(spark, data_dir, months=(first[:7], last[:7]))
+    return active(views, datetime.date.fromisoformat(first), datetime.date.fromisoformat(last))
+
+
+def user_month_features_wide(spark: SparkSession, data_dir: str, depth: int = 1) -> DataFrame:
+    """User-month features with one column per metric and category, stored by month."""
+    from churnwise.operators.user_features import user_month_features_wide as widen
+
+    vocab = pages.category_vocabulary(tables.read_page_codes(spark, data_dir), depth)
+    return monthly_output(widen(user_month_feature_table(spark, data_dir, depth), vocab, depth), "user-month-wide")

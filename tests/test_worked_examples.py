@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import cohorts, events, features, labels, members, missions, quality, sessions, user_features
+from churnwise.operators.retention import daily_active_members
 from churnwise.sources.scans import scan_missions_with_previous
 from churnwise.sources.sinks import consolidate_months
 from tests import rows
@@ -138,3 +140,30 @@ def test_model_inputs(spark):
     assert found(features.chronological_folds(months, 2, 1)) == ordered(
         (1, day(1, 1), "train"), (1, day(2, 1), "train"), (1, day(5, 1), "test"),
         (2, day(1, 1), "train"), (2, day(2, 1), "train"), (2, day(3, 1), "train"), (2, day(6, 1), "test"))
+
+
+def test_sequences_carry_visits(spark):
+    table = spark.sql("select 1L party_id, date'2020-06-01' month, 's' || id session_id, date'2020-06-05' session_date, id page_count, 0 gap_days, "
+                      "1D points, map('a', id) visits_d1 from range(3)")
+    row = features.session_sequences(table, "2020-06", extra=("visits_d1",)).first()
+    assert [(s.session_id, s.visits_d1) for s in row.sessions] == [("s0", {"a": 0}), ("s1", {"a": 1}), ("s2", {"a": 2})]
+
+
+def test_drift_is_the_largest_gap_of_distributions(spark):
+    values = [(JUNE, 1.0, 0), (JUNE, 2.0, 0), (JUNE, 3.0, 0), (JUNE, 4.0, 0), (JULY, 3.0, 0), (JULY, 9.0, 0), (JULY, None, 0), (day(8, 1), None, 5)]
+    table = spark.createDataFrame(values, "month date, points double, home long").withColumn("visits_d1", F.create_map(F.lit("home"), "home"))
+    assert found(features.feature_drift(table, "2020-06", "2020-06", ["points"])) == ordered(
+        (JUNE, "points", 4, 0.0), (JULY, "points", 2, 0.5), (day(8, 1), "points", 0, None),
+        (JUNE, "visits_d1_home", 4, 0.0), (JULY, "visits_d1_home", 3, 0.0), (day(8, 1), "visits_d1_home", 1, 1.0))
+
+
+def test_daily_active_members_match_brute_force(spark):
+    rng = random.Random(1)
+    visits = [(rng.randrange(9), day(6, 1) + dt.timedelta(rng.randrange(-3, 90))) for _ in range(80)]
+    table = spark.createDataFrame(visits + visits[:9], "party_id long, dt date")
+    last = day(6, 1) + dt.timedelta(70)
+    expected = []
+    for n in range(71):
+        now = day(6, 1) + dt.timedelta(n)
+        expected.append((now, *[len({p for p, v in visits if max(now - dt.timedelta(k - 1), day(6, 1)) <= v <= now}) for k in (1, 7, 30)]))
+    assert found(daily_active_members(table, day(6, 1), last)) == ordered(*expected)
