@@ -1 +1,10 @@
-"""Structured Streaming versions of the incremental jobs."""
+"""Streaming versions of the incremental jobs.
+
+Functions of this package travel to the executors by value, so a cluster needs no installed copy.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
