@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.text import chunks, word_bounds, word_units
 from churnwise.llm.toxicity import held_out
+from churnwise.session import materialize
 
 PASSAGE_WORDS = 128
 TRAINING_TEXTS = 4_000
-TRAINING_PASSAGES = 40
+TRAINING_PASSAGES = 100_000  # of all texts together
 HIDDEN = 16
 THRESHOLD = 0.3
 
@@ -112,26 +113,31 @@ def train(x: np.ndarray, own: np.ndarray, y: np.ndarray, steps: int = 300, seed:
     return model | fixed
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every passage of the labelled texts, as one value for each text."""
     for batch in batches:
-        labels, order = batch.column("label"), batch.column("drawn")
         for first, x, own in encode(batch.column("text")):
-            picked = [a + np.unique(np.linspace(0, b - a - 1, min(TRAINING_PASSAGES, b - a)).astype(int)) for a, b in zip(own, own[1:])]
-            here = pa.array(range(first, first + len(picked)))
-            yield pa.RecordBatch.from_arrays([order.take(here), labels.take(here), pa.array([x[p].astype(np.float32).tobytes() for p in picked], pa.binary())],
-                                             ["drawn", "label", "passages"])
+            here = pa.array(range(first, first + len(own) - 1))
+            passages = pa.array([x[a:b].astype(np.float32).tobytes() for a, b in zip(own, own[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("drawn").take(here), batch.column("label").take(here), pa.array(np.diff(own)), passages],
+                ["drawn", "label", "size", "passages"])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, identity: str = "doc_id") -> dict | float:
-    """Train on at most ``TRAINING_TEXTS`` labelled texts, drawn by hash, and ``TRAINING_PASSAGES`` even passages of each.
+    """Train on every passage of at most ``TRAINING_TEXTS`` labelled texts, drawn by hash.
 
+    Where long texts would bring more than ``TRAINING_PASSAGES``, fewer texts are read, each of them whole.
     Returns the network, or the share of good texts where the labels are not of both kinds.
     """
     drawn = labels.where(F.col("quality").isin(0, 1)).select(
         F.col(identity).alias("labelled"), F.col("quality").cast("int").alias("label"), F.xxhash64(identity).alias("drawn")
     ).orderBy("drawn", "label").limit(TRAINING_TEXTS)
-    rows = docs.select(identity, "text").join(F.broadcast(drawn), F.col(identity) == F.col("labelled")).select(
-        "text", "label", "drawn").mapInArrow(_sampled, "drawn bigint, label int, passages binary").collect()
+    encoded = materialize(docs.select(identity, "text").join(F.broadcast(drawn), F.col(identity) == F.col("labelled")).select(
+        "text", "label", "drawn").mapInArrow(_encoded, "drawn bigint, label int, size bigint, passages binary"), "encoded-texts")
+    sizes = encoded.groupBy("drawn").agg(F.sum("size").alias("size")).toPandas().sort_values("drawn")
+    within = sizes["drawn"][sizes["size"].cumsum() - sizes["size"] < TRAINING_PASSAGES]
+    rows = encoded.where(F.col("drawn") <= int(within.max())).collect() if len(within) else []
     rows.sort(key=lambda r: (r["drawn"], r["label"], bytes(r["passages"])))
     y = np.array([r["label"] for r in rows], float)
     if len(set(y)) < 2:

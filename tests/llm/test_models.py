@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from churnwise.llm import nearest
+from churnwise.llm import nearest, quality
 from churnwise.llm.chat import CONTROLS, conversation_digests, escape, format_conversations, read_message, render, unescape
 from churnwise.llm.quality import document_quality, score_quality
 from churnwise.llm.toxicity import document_toxicity, score_toxicity
@@ -38,6 +38,17 @@ def test_scores_of_odd_texts_and_labels(spark, score, label):
     assert score(docs.limit(0), spark.createDataFrame([], f"doc_id long, {label} int")).count() == 0
 
 
+def test_training_reads_every_passage_of_whole_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda x, own, y: seen.append((len(x), len(y))) or 0.5)
+    docs = spark.createDataFrame([(i, "word " * 128 * 60) for i in range(8)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int")
+    quality.fit_quality(docs, labels)
+    monkeypatch.setattr(quality, "TRAINING_PASSAGES", 290)
+    quality.fit_quality(docs, labels)
+    assert seen == [(480, 8), (300, 5)]
+
+
 def test_words_that_begin_alike_are_told_apart(spark):
     """The made-up words differ only after their first letters, in Latin and in Chinese script."""
     for toxic, ordinary in (("grumbleworth", "grumblebee"), ("中恶语", "中好话")):
