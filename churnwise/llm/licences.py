@@ -1,70 +1,67 @@
 """Finds the licence of every file of a source tree, from its own notice or from the nearest directory above.
 
-Statements that speak of a licence are compared with short notice templates by the cosine of their
-TF-IDF vectors. Vectors are rows of (statement, term), so only terms that occur are joined. A file that
-states no licence inherits that of the nearest licence file on the path to the root.
+Everything in a file that may state a licence (a sentence, a paragraph, the comment it opens with, or the
+whole file) is compared with the wordings of known licences by the cosine of their TF-IDF vectors. Vectors are rows
+of (notice, term), so only terms that occur are joined, and a notice that many files carry is compared once.
+A file that states no licence inherits that of the nearest licence file on the path to the root.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Notices as licences word them, by SPDX identifier.
-TEMPLATES = {
-    "MIT": "Released under the MIT License",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License",
-    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC0-1.0": "Released into the public domain under the CC0 1.0 License",
-}
+from churnwise.llm.licence_texts import TEMPLATES
+from churnwise.session import materialize
+
 THRESHOLD = 0.75
+COMMON = 0.05  # share of notices below which all terms weigh alike, so that a holder's name can't outweigh the licence
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
+STATES = r"licen[cs]|public domain|permission|redistribution|cc0|copyright"
+COMMENT = r"^\s*(#|//|/?\*|--|;|$)"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\..*)?$"
 
 
-def template_weights(templates: dict[str, str]) -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
-    """Unit TF-IDF vectors of the templates as (licence, term, weight), the terms' idf, and that of all other terms."""
-    terms = {name: Counter(re.findall(TERM, text.lower())) for name, text in templates.items()}
-    uses = Counter(t for counts in terms.values() for t in counts)
-    idf = {t: math.log(1 + len(templates) / n) for t, n in uses.items()}
-    rows = []
-    for name, counts in terms.items():
-        length = math.sqrt(sum((n * idf[t]) ** 2 for t, n in counts.items()))
-        rows += [(name, t, n * idf[t] / length) for t, n in counts.items()]
-    return rows, idf, math.log(1 + len(templates))
+def notices(text: Column) -> Column:
+    """The parts of a lower-case text that may state a licence, each as its terms joined by spaces."""
+    lines = F.split(text, "\n")
+    code = F.array_position(F.transform(lines, lambda line: line.rlike(COMMENT)), False)
+    opening = F.array_join(F.slice(lines, 1, F.when(code > 0, code - 1).otherwise(F.size(lines)).cast("int")), "\n")
+    parts = F.concat(F.split(text, r"\n|[.!?](?=\s|$)"), F.split(text, r"\n[ \t\r#/*;-]*\n"), F.array(opening, text))
+    stating = F.filter(F.array_distinct(parts), lambda part: part.rlike(STATES))
+    return F.array_distinct(F.transform(stating, lambda part: F.array_join(F.regexp_extract_all(part, F.lit(TERM), F.lit(0)), " ")))
+
+
+def weighted_terms(texts: DataFrame) -> DataFrame:
+    """Unit TF-IDF vectors of different notices (``notice``, an id, and ``words``), as ``notice``, ``term`` and ``weight``."""
+    terms = materialize(texts.select("notice", F.explode(F.split("words", " ")).alias("term")).groupBy("notice", "term").agg(
+        F.count("*").alias("uses")), "notice-terms")
+    total = terms.select("notice").distinct().count()
+    # Terms in a fixed share of all notices are at most as many as the terms of 1 / COMMON average notices.
+    common = F.broadcast(terms.groupBy("term").agg(F.count("*").alias("holders")).where(F.col("holders") >= COMMON * total))
+    idf = F.log(1 + F.coalesce(total / F.col("holders"), F.lit(1 / COMMON)))
+    values = terms.join(common, "term", "left").select("notice", "term", ((1 + F.log("uses")) * idf).alias("value"))
+    lengths = values.groupBy("notice").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    return values.join(lengths, "notice").select("notice", "term", (F.col("value") / F.col("length")).alias("weight"))
 
 
-def stated_licences(texts: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
+def stated_licences(texts: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of the best notice in each text that has one (``path``, ``text``)."""
-    spark = texts.sparkSession
-    weights, idf, rare = template_weights(templates)
-    known = F.broadcast(spark.createDataFrame(weights, "licence string, term string, weight double"))
-    rarity = F.broadcast(spark.createDataFrame(list(idf.items()), "term string, idf double"))
-    lines = F.split(F.lower("text"), r"\n|[.!?](?=\s|$)")
-    notices = texts.where(F.lower("text").contains("licen") | F.lower("text").contains("public domain")).select(
-        "path", F.posexplode(lines).alias("line", "notice")).where(
-        F.col("notice").contains("licen") | F.col("notice").contains("public domain"))
-    terms = notices.select("path", "line", F.explode(F.regexp_extract_all("notice", F.lit(TERM), 0)).alias("term")).groupBy(
-        "path", "line", "term").agg(F.count("*").alias("uses"))
-    terms = terms.join(rarity, "term", "left").withColumn("value", F.col("uses") * F.coalesce("idf", F.lit(rare)))
-    # Words of the sentence before a notice would hide it: only terms that some template knows count in full.
-    lengths = terms.groupBy("path", "line").agg(
-        F.sqrt(F.sum(F.when(F.col("idf").isNotNull(), F.col("value") ** 2).otherwise(0.0))).alias("length"))
-    scores = terms.join(known, "term").groupBy("path", "line", "licence").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
-    scores = scores.join(lengths, ["path", "line"]).withColumn("similarity", F.try_divide("dot", "length"))
-    best = F.max(F.struct("similarity", F.col("licence"))).alias("best")
-    return scores.where(F.col("similarity") >= threshold).groupBy("path").agg(best).select("path", "best.licence", "best.similarity")
+    wordings = [(name, text.lower()) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
+    known = texts.sparkSession.createDataFrame(wordings, "licence string, text string").select(
+        "licence", F.array_join(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), " ").alias("words")).withColumn("notice", F.md5("words"))
+    lower = F.lower("text")
+    stated = materialize(texts.where(lower.rlike(STATES)).select("path", F.explode(notices(lower)).alias("words")).where(
+        "words != ''").withColumn("notice", F.md5("words")), "notices")
+    different = stated.select("notice", "words").unionByName(known.select("notice", "words")).groupBy("notice").agg(F.first("words").alias("words"))
+    weights = materialize(weighted_terms(different), "notice-weights")
+    wanted = F.broadcast(weights.join(F.broadcast(known.select("notice", "licence")), "notice").select(
+        F.col("notice").alias("wording"), "licence", "term", F.col("weight").alias("wanted")))
+    scores = weights.join(wanted, "term").groupBy("notice", "wording", "licence").agg(
+        F.round(F.sum(F.col("weight") * F.col("wanted")), 6).alias("similarity"))
+    best = scores.where(F.col("similarity") >= threshold).groupBy("notice").agg(F.max(F.struct("similarity", "licence")).alias("best"))
+    return stated.select("path", "notice").join(best, "notice").groupBy("path").agg(F.max("best").alias("best")).select(
+        "path", "best.licence", "best.similarity")
 
 
 def folder(path: str) -> Column:
@@ -72,7 +69,7 @@ def folder(path: str) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
-def find_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
+def find_licences(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """Licence of every file (``path``, ``text``; other columns are ignored).
 
     Returns each path once, with ``licence``, ``similarity`` and ``stated_in``: the file itself, or the licence

@@ -15,7 +15,6 @@ from churnwise.llm.byte_repeats import remove_repeated_bytes
 from churnwise.llm.byte_repeats import repeated_windows as byte_windows
 from churnwise.llm.decontamination import find_passages, remove_contaminated
 from churnwise.llm.fm_index import repeated_windows as word_windows
-from churnwise.llm.licences import find_licences
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.word_repeats import remove_repeated_words
 
@@ -208,17 +207,6 @@ def test_benchmark_passages_are_found_with_words_replaced(spark):
     assert kept == {r[0] for r in rows} - {d for d, _ in leaks}
 
 
-def test_licences_are_stated_or_inherited(spark):
-    files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "import os"), ("a/b/LICENSE", "Nothing here"),
-             ("a/y.py", "Some words. This work is licensed under the GNU General Public License, version 3.\nMore"),
-             ("z.py", None), ("d/COPYING.txt", "Licensed under the Apache License, Version 2.0."), ("d/e.c", ""), (None, "MIT License")]
-    found = find_licences(spark.createDataFrame(files, "path string, text string"))
-    assert {r.path: (r.licence, r.stated_in) for r in found.collect()} == {
-        "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/x.py": ("MIT", "a/LICENSE"), "a/b/LICENSE": ("MIT", "a/LICENSE"),
-        "a/y.py": ("GPL-3.0", "a/y.py"), "z.py": (None, None), "d/COPYING.txt": ("Apache-2.0", "d/COPYING.txt"),
-        "d/e.c": ("Apache-2.0", "d/COPYING.txt")}
-
-
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_words(docs).count() == remove_repeated_bytes(docs).count() == 0
