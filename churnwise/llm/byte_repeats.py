@@ -73,7 +73,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = WINDOW_BYTES, with_text
     ranges = repeated_passages(texts, "byte", length, repeated_windows)
     ranges = ranges.groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     row = texts.schema["row"].dataType.simpleString()
-    return texts.join(ranges, "row_key", "left").mapInArrow(
+    # Both sides are sorted at every size, so that the work grows with the input.
+    return texts.join(ranges.hint("merge"), "row_key", "left").mapInArrow(
         _keep_rest(with_text),
         f"row {row}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
