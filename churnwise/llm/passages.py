@@ -8,9 +8,12 @@ Comparing every window with every other would move the whole text many times ove
 2. Spans whose anchor occurs once in the corpus hold no repeated window and are dropped.
 3. Equal spans are counted with map-side combining, so thousands of copies of a document shrink to
    one span each. All windows of a span that occurs twice are repeated.
-4. The different spans that share an anchor go to one shard, where an index of their text (an
-   FM-index or a suffix array, given by the caller) finds the windows that they share in part.
-5. Where a phrase stands amid very much different text, its anchor has more spans than a shard should
+4. A window that two different spans share also gives them a longer run in common, at the same distance
+   from the anchor. Each span carries the fingerprints of the few runs that can be that one, its *marks*.
+   Spans that share no mark with another are dropped before any text moves.
+5. The others go to one shard for each anchor, where an index of their text (an FM-index or a suffix
+   array, given by the caller) finds the windows that they share in part.
+6. Where a phrase stands amid very much different text, its anchor has more spans than a shard should
    hold. Their windows are filed again, under anchors twice as long, until no shard is too large.
    Anchors end up as long as the window, and then equal anchors are equal windows.
 
@@ -31,6 +34,7 @@ from churnwise.session import materialize
 
 ROW_KEY = "struct<a:bigint,b:int>"
 SHARD_UNITS = 1_000_000
+MARKS = 4
 _POSITION_BITS = np.uint64(30)
 _POSITION = np.uint64((1 << 30) - 1)
 
@@ -57,8 +61,25 @@ def widen(units: np.ndarray) -> np.ndarray:
     return units if units.dtype == np.uint64 else BYTE_UNITS[units]
 
 
-def spans_of(units: np.ndarray, offsets: np.ndarray, length: int, core: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(text, first window start in it, number of windows, anchor name, span name) of all spans of some texts."""
+def marks_of(names: Names, at: np.ndarray, low: np.ndarray, end: np.ndarray, length: int, core: int) -> pa.Array:
+    """For each span, short names of the runs that a window shared with another span must contain, null outside the span.
+
+    A window that starts ``a`` units before its anchor contains the run from ``i * step`` units before the
+    anchor, ``length - step`` units long, where ``i`` is ``a // step``. A chance match costs work, not correctness.
+    """
+    step = max(1, -(-(length - core) // MARKS))
+    marks = np.zeros((len(at), MARKS), np.int32)
+    outside = np.ones((len(at), MARKS), bool)
+    for i in range(MARKS):
+        start = at - i * step
+        inside = (start >= low) & (start + length - step <= end)
+        outside[:, i] = ~inside
+        marks[inside, i] = names.of(start[inside], start[inside] + length - step).astype(np.uint32).view(np.int32)
+    return pa.FixedSizeListArray.from_arrays(pa.array(marks.ravel(), mask=outside.ravel()), MARKS).cast(pa.list_(pa.int32()))
+
+
+def spans_of(units: np.ndarray, offsets: np.ndarray, length: int, core: int) -> Iterator[tuple]:
+    """(text, first window start in it, number of windows, anchor name, span name, marks) of all spans of some texts."""
     for base in range(0, len(units) - length + 1, CHUNK_BYTES // 2):
         block = widen(units[base: base + CHUNK_BYTES // 2 + length - 1])
         windows = len(block) - length + 1
@@ -84,18 +105,18 @@ def spans_of(units: np.ndarray, offsets: np.ndarray, length: int, core: int) ->
         count = high - low + 1
         name = names.of(low, high + length) ^ (at - low).astype(np.uint64) ^ (count.astype(np.uint64) << np.uint64(32))
         text = np.searchsorted(offsets, low + base, "right") - 1
-        yield text, low + base - offsets[text], count, cores[at], name
+        yield text, low + base - offsets[text], count, cores[at], name, marks_of(names, at, low, high + length, length, core)
 
 
 def _emit_spans(unit: str, length: int, core: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, units, offsets in unit_chunks(batch.column("text"), unit):
-                for text, low, count, anchor, name in spans_of(units, offsets, length, core):
+                for text, low, count, anchor, name, marks in spans_of(units, offsets, length, core):
                     yield pa.RecordBatch.from_arrays([
                         batch.column("row_key").take(pa.array(text + first)), pa.array(low), pa.array(count, pa.int32()),
-                        pa.array(anchor.view(np.int64)), pa.array(name.view(np.int64))],
-                        ["row_key", "low", "count", "anchor", "span"])
+                        pa.array(anchor.view(np.int64)), pa.array(name.view(np.int64)), marks],
+                        ["row_key", "low", "count", "anchor", "span", "marks"])
 
     return run
 
@@ -160,6 +181,14 @@ def _search_shards(index: Callable, unit: str, length: int, most: int) -> Callab
     return run
 
 
+def _alike(different: DataFrame) -> DataFrame:
+    """The spans that share a mark with another span of their anchor; no other span can share a window."""
+    marked = different.select("anchor", "span", F.posexplode("one.marks").alias("place", "mark")).where("mark IS NOT NULL").select(
+        F.xxhash64("anchor", "place", "mark").alias("mark"), "anchor", "span")
+    common = marked.groupBy("mark").agg(F.count("*").alias("spans")).where("spans > 1").select("mark")
+    return different.join(marked.join(common, "mark").select("anchor", "span").distinct(), ["anchor", "span"])
+
+
 def repeated_passages(texts: DataFrame, unit: str, length: int, index: Callable, core: int | None = None) -> DataFrame:
     """Unit ranges covered by windows of ``length`` units that start at two or more places.
 
@@ -170,23 +199,24 @@ def repeated_passages(texts: DataFrame, unit: str, length: int, index: Callable,
     core = core or max(1, length // 5)
     spans = materialize(
         texts.select("row_key", "text").mapInArrow(
-            _emit_spans(unit, length, core), f"row_key {ROW_KEY}, low bigint, count int, anchor bigint, span bigint"),
+            _emit_spans(unit, length, core), f"row_key {ROW_KEY}, low bigint, count int, anchor bigint, span bigint, marks array<int>"),
         "spans")
     # Counts are stored before they are joined back, so that Spark can split a frequent anchor over tasks.
     frequent = materialize(
         spans.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor"), "frequent-anchors")
     shared = materialize(spans.join(frequent, "anchor"), "shared-spans")
     different = materialize(shared.groupBy("anchor", "span").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row_key", "low", "count")).alias("one")), "different-spans")
+        F.count("*").alias("copies"), F.min(F.struct("row_key", "low", "count", "marks")).alias("one")), "different-spans")
     copied = shared.join(different.where("copies > 1").select("anchor", "span"), ["anchor", "span"]).select(
         "row_key", F.col("low").alias("start"), (F.col("low") + F.col("count") - 1 + length).alias("end"))
-    mixed = materialize(different.groupBy("anchor").agg(
-        F.count("*").alias("spans"), F.sum(F.col("one.count") + length - 1).alias("units")).where("spans > 1"), "mixed-anchors")
+    alike = materialize(_alike(different), "alike-spans")
+    mixed = materialize(alike.groupBy("anchor").agg(F.sum(F.col("one.count") + length - 1).alias("units")), "mixed-anchors")
 
     def segments(anchors: DataFrame) -> DataFrame:
-        wanted = different.join(anchors.select("anchor"), "anchor").groupBy("one.row_key").agg(
+        wanted = alike.join(anchors.select("anchor"), "anchor").groupBy("one.row_key").agg(
             F.collect_list(F.struct("one.low", "one.count", "anchor", "copies")).alias("wanted"))
-        return texts.join(wanted, "row_key").mapInArrow(
+        # Sorted like the callers' join of texts and ranges, so that both read one shuffle of the texts.
+        return texts.join(wanted.hint("merge"), "row_key").mapInArrow(
             _cut_segments(unit, length), f"anchor bigint, copies bigint, row_key {ROW_KEY}, low bigint, units binary")
 
     small = segments(mixed.where(F.col("units") <= SHARD_UNITS))
