@@ -1,9 +1,9 @@
 """Session operators: per-session summaries, category blocks, exits, gaps and the session tables.
 
 A session is a (party_id, month, session_id): a session id shared by two members is two
-sessions, and a session crossing a month end gives one row per month. All per-session values
-come from one aggregation keyed on the session; map-side partial aggregation means the shuffle
-carries one partial row per session and map task, however many views a heavy account has.
+sessions, and a session crossing a month end gives one row per month. Views are summed per session
+and pair of categories before they are gathered per session; map-side partial aggregation means the
+shuffle carries one partial row per pair and map task, however many views a heavy account has.
 Category blocks are maps keyed by every category of the cleaned catalogue, zero-filled.
 """
 
@@ -29,21 +29,17 @@ def _last_key():
     return F.struct("ts_full", "page_cd")
 
 
-def _block_aggregates(vocab: list[str], cat: str, prefix: str) -> list:
-    """Per-category view counts and mean dwell, one conditional aggregate per category."""
-    aggs = []
-    for i, value in enumerate(vocab):
-        hit = F.col(cat) == F.lit(value)
-        aggs.append(F.count_if(hit).alias(f"_{prefix}_n{i}"))
-        aggs.append(F.avg(F.when(hit, F.col("dwell"))).alias(f"_{prefix}_d{i}"))
-    return aggs
+def _block_maps(vocab: list[str], cat: str, depth: int) -> list:
+    """View count and mean dwell of every category, summed over the session's ``pairs``; 0 where it has none."""
+    keys = F.array(*[F.lit(v) for v in vocab]).cast("array<string>")
 
+    def total(measure: str, zero):
+        return F.transform(keys, lambda value: F.aggregate(
+            "pairs", zero, lambda so_far, pair: so_far + F.when(pair[cat] == value, F.coalesce(pair[measure], zero)).otherwise(zero)))
 
-def _block_maps(vocab: list[str], prefix: str, depth: int) -> list:
-    keys = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
-    counts = F.array(*[F.col(f"_{prefix}_n{i}").cast("bigint") for i in range(len(vocab))]) if vocab else F.array().cast("array<bigint>")
-    dwell = F.array(*[F.coalesce(F.col(f"_{prefix}_d{i}"), F.lit(0.0)) for i in range(len(vocab))]) if vocab else F.array().cast("array<double>")
-    return [F.map_from_arrays(keys, counts).alias(f"visits_d{depth}"), F.map_from_arrays(keys, dwell).alias(f"dwell_d{depth}")]
+    none, zero = F.lit(0).cast("bigint"), F.lit(0.0)
+    mean = F.zip_with(total("dwell", zero), total("timed", none), lambda dwell, timed: F.when(timed > 0, dwell / timed).otherwise(zero))
+    return [F.map_from_arrays(keys, total("views", none)).alias(f"visits_d{depth}"), F.map_from_arrays(keys, mean).alias(f"dwell_d{depth}")]
 
 
 def session_aggregate(views_with_cats: DataFrame, vocab1: list[str], vocab2: list[str]) -> DataFrame:
@@ -52,23 +48,23 @@ def session_aggregate(views_with_cats: DataFrame, vocab1: list[str], vocab2: lis
     session_date is the date of the latest view by ts_full; page_count counts all views;
     visits/dwell blocks per category at both depths; exit_d1 is the cat1 of the last view
     having one (ts_full, then page_cd); has_cat1/has_cat2 tell whether any view is categorised.
+
+    Views are summed per session and pair of categories first, so that shuffled rows hold the few
+    categories that a session visited, not a column for each one of the catalogue.
     """
-    categorised = F.when(F.col("cat1").isNotNull(), _last_key())
-    agg = views_with_cats.groupBy(*SESSION_KEY).agg(
-        F.to_date(F.max("ts_full")).alias("session_date"),
-        F.count(F.lit(1)).cast("bigint").alias("page_count"),
-        F.max_by("cat1", categorised).alias("exit_d1"),
-        F.count("cat1").alias("_n_cat1"),
-        F.count("cat2").alias("_n_cat2"),
-        *_block_aggregates(vocab1, "cat1", "a"),
-        *_block_aggregates(vocab2, "cat2", "b"),
-    )
-    return agg.select(
-        *SESSION_KEY, "session_date", "page_count",
-        *_block_maps(vocab1, "a", 1), *_block_maps(vocab2, "b", 2),
-        "exit_d1",
-        (F.col("_n_cat1") > 0).alias("has_cat1"), (F.col("_n_cat2") > 0).alias("has_cat2"),
+    pairs = views_with_cats.groupBy(*SESSION_KEY, "cat1", "cat2").agg(
+        F.count(F.lit(1)).alias("views"), F.sum("dwell").alias("dwell"), F.count("dwell").alias("timed"), F.max(_last_key()).alias("last"))
+    sessions = pairs.groupBy(*SESSION_KEY).agg(
+        F.to_date(F.max("last.ts_full")).alias("session_date"),
+        F.sum("views").alias("page_count"),
+        F.max_by("cat1", F.when(F.col("cat1").isNotNull(), F.col("last"))).alias("exit_d1"),
+        (F.count("cat1") > 0).alias("has_cat1"),
+        (F.count("cat2") > 0).alias("has_cat2"),
+        F.collect_list(F.struct("cat1", "cat2", "views", "dwell", "timed")).alias("pairs"),
     )
+    return sessions.select(
+        *SESSION_KEY, "session_date", "page_count", *_block_maps(vocab1, "cat1", 1), *_block_maps(vocab2, "cat2", 2),
+        "exit_d1", "has_cat1", "has_cat2")
 
 
 def session_summary(views: DataFrame) -> DataFrame:
