@@ -38,8 +38,7 @@ def add_compact_millis(ts: Column, c) -> Column:
 def strict_compact_timestamp(c, what: str = "vst_dtm") -> Column:
     """As ``try_compact_timestamp`` but failing the job on an invalid value."""
     c = _col(c)
-    ts = try_compact_timestamp(c)
-    return F.when(ts.isNull(), F.raise_error(F.concat(F.lit(f"invalid {what}: "), F.coalesce(c, F.lit("null"))))).otherwise(ts)
+    return F.coalesce(try_compact_timestamp(c), F.raise_error(F.concat(F.lit(f"invalid {what}: "), F.coalesce(c, F.lit("null")))))
 
 
 def try_yyyymmdd(c) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise import schemas
 from churnwise.functions.columns import yes_no_int
-from churnwise.functions.dates import add_compact_millis, month_prefix_range, strict_compact_timestamp
+from churnwise.functions.dates import add_compact_millis, month_date, month_prefix_range, months_between, strict_compact_timestamp, try_compact_timestamp
 from churnwise.operators.pages import attach_page_categories
 
 UNTRACKED_SESSION = "#"
@@ -58,9 +58,10 @@ def clean_events(app_log: DataFrame, fmt: str = "compact", report: RowCountRepor
     complete = raw.na.drop(how="any", subset=required)
     if report is not None:
         complete = complete.observe(report.after, F.count(F.lit(1)).alias("rows"))
-    ts = strict_compact_timestamp("vst_dtm")
     # One condition that Spark can't split, so that no row is dropped before its time has been checked.
-    kept = complete.where(~F.greatest(F.year(ts) == 1970, F.col(session_col) == UNTRACKED_SESSION))
+    checked = F.year(strict_compact_timestamp("vst_dtm"))
+    kept = complete.where(~F.greatest(checked == 1970, F.col(session_col) == UNTRACKED_SESSION))
+    ts = try_compact_timestamp("vst_dtm")
     typed = kept.select(
         "party_id",
         ts.alias("ts"),
@@ -87,11 +88,8 @@ def drop_invalid_events(app_log: DataFrame, session_col: str = "sesn_id") -> Dat
 
 def views_in_months(views: DataFrame, start: str, end: str) -> DataFrame:
     """Views whose visit month lies in the inclusive ``yyyy-MM`` range; give ``clean_events`` the range too to skip reading others."""
-    from churnwise.functions.dates import add_months, month_date
-
-    lo = month_date(start)
-    hi = month_date(add_months(end, 1))
-    return views.where((F.col("month") >= F.lit(lo)) & (F.col("month") < F.lit(hi)))
+    # A list, unlike two bounds, has each view's month worked out only once.
+    return views.where(F.col("month").isin([month_date(m) for m in months_between(start, end)]))
 
 
 def attach_categories(views: DataFrame, pages: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ churned (class 1) when the member has no valid view in the next calendar month,
 (class 0) otherwise; a return two months later still counts as churn. The last observed month
 gets no label.
 
-Labels are computed by one aggregation keyed on (party_id, month): every view speaks for its
-own month (``active``) and for the month before (``returned``). Map-side partial aggregation
-collapses a member's views to one row per key before the shuffle, so a heavy account costs no
-more shuffle than any other member.
+Views are first reduced to distinct member-months; each of these then speaks for its own month
+(``active``) and for the month before (``returned``). Map-side partial aggregation collapses a
+member's views to one row per key before the shuffle, so a heavy account costs no more shuffle
+than any other member.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ SNAPSHOT_MONTH = "2021-03"
 
 
 def activity(views: DataFrame, start: str, end: str) -> DataFrame:
-    """party_id, month, active, returned for member-months of the range: one partially aggregated shuffle."""
-    rows = views_in_months(views, start, add_months(end, 1)).select("party_id", "month")
+    """party_id, month, active, returned for member-months of the range, from their distinct member-months."""
+    rows = views_in_months(views, start, add_months(end, 1)).select("party_id", "month").distinct()
     keyed = rows.select(
         "party_id",
         F.explode(F.array(

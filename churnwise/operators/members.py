@@ -172,10 +172,8 @@ def category_codes(rows: DataFrame, columns: list[str] = CODED_COLUMNS) -> DataF
 
     Fitted once over the rows given (one run), so codes do not drift between months.
     """
-    pairs = None
-    for c in columns:
-        part = rows.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")).distinct()
-        pairs = part if pairs is None else pairs.unionByName(part)
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+    pairs = rows.select(*columns).distinct().select(values.alias("v")).select("v.*").distinct()  # one pass over the rows
     w = Window.partitionBy("column_name").orderBy("value")
     ranked = pairs.withColumn("_r", F.dense_rank().over(w))
     has_null = F.max(F.col("value").isNull().cast("int")).over(Window.partitionBy("column_name"))

@@ -57,8 +57,8 @@ def backfill_session_features(spark: SparkSession, data_dir: str, out_dir: str,
             continue
         if stop_after is not None and built >= stop_after:
             raise StopRequested(f"stopped before {month}")
-        behaviour = jobs.behaviour_with_class(spark, data_dir, month, month, labels)
-        rows = sessions.session_features(behaviour, member_days, points, codes)
+        behaviour = jobs.labelled_sessions(spark, data_dir, month, month, labels)
+        rows = jobs.with_category_blocks(spark, data_dir, sessions.session_features(behaviour, member_days, points, codes))
         write_monthly(rows, f"{out_dir}/table")
         _mark_complete(spark, out_dir, month)
         built += 1
@@ -75,7 +75,7 @@ def _coded_inputs(spark: SparkSession, data_dir: str, start: str, end: str, labe
     from churnwise.plans import jobs
     from churnwise.sources import tables
 
-    behaviour = jobs.behaviour_with_class(spark, data_dir, start, end, labels)
+    behaviour = jobs.labelled_sessions(spark, data_dir, start, end, labels)
     with_day = sessions.attach_member_day(behaviour, members.member_day_features(tables.read_member_days(spark, data_dir)))
     joined = sessions.attach_daily_points(with_day, daily_points(jobs.missions(spark, data_dir)))
     return joined.select("gender_cd", "push_alarm_yn")

@@ -288,18 +288,24 @@ def session_gap_days(spark: SparkSession, data_dir: str, span_months: bool = Fal
         "party_id", "month", "session_id", "session_date", "gap_days")
 
 
-def behaviour_with_class(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,
-                         end: str = labels.LABEL_END, label_table: DataFrame | None = None) -> DataFrame:
+def labelled_sessions(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,
+                      end: str = labels.LABEL_END, label_table: DataFrame | None = None) -> DataFrame:
     from churnwise.operators import sessions
     from churnwise.operators.events import views_in_months
 
     views = views_in_months(valid_views(spark, data_dir, "resplit", (start, end)), start, end)
     label_table = churn_label_table(spark, data_dir) if label_table is None else label_table
-    return sessions.session_behaviour_with_class(views, _clean_pages(spark, data_dir), label_table)
+    return sessions.labelled_sessions(views, _clean_pages(spark, data_dir), label_table)
+
+
+def with_category_blocks(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
+    from churnwise.operators import sessions
+
+    return sessions.with_category_blocks(table, *pages.category_vocabularies(_clean_pages(spark, data_dir)))
 
 
 def session_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return behaviour_with_class(spark, data_dir).drop("class")
+    return with_category_blocks(spark, data_dir, labelled_sessions(spark, data_dir)).drop("class")
 
 
 def session_feature_table(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,
@@ -307,10 +313,12 @@ def session_feature_table(spark: SparkSession, data_dir: str, start: str = label
     from churnwise.operators import sessions
     from churnwise.operators.missions import daily_points as points
 
-    return sessions.session_features(
-        materialize(behaviour_with_class(spark, data_dir, start, end), "sessions"),
+    features = sessions.session_features(
+        materialize(labelled_sessions(spark, data_dir, start, end), "sessions"),
         members.member_day_features(tables.read_member_days(spark, data_dir)),
         points(missions(spark, data_dir)), codes)
+    # Sorted while they are narrow; a write by month would otherwise sort them with their category blocks.
+    return with_category_blocks(spark, data_dir, features.sortWithinPartitions("month"))
 
 
 def session_features(spark: SparkSession, data_dir: str, start: str = labels.LABEL_START,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import goal_rate, health_age, reward_expiry, reward_status, reward_window_flag, round_half_even
 from churnwise.operators import cohorts, events, labels, members, missions, quality, sessions
 from churnwise.operators.pages import clean_pages
+from churnwise.plans import jobs
 from churnwise.operators.user_features import user_month_features
 from tests import rows
 
@@ -163,3 +164,9 @@ def test_worked_example_sessions(spark, worked_example):
         ("a", D(2021, 1, 5), 0, 3, "reward"), ("b", D(2021, 1, 9), 4, 2, "home")]
     assert out[0].visits_d1 == {"home": 1, "reward": 1} and out[0].dwell_d1 == {"home": 10.0, "reward": 20.0}
     assert out[1].visits_d1 == {"home": 1, "reward": 1} and out[1].dwell_d1 == {"home": 40.0, "reward": 30.0}
+
+
+def test_stored_sessions_are_narrow_until_they_are_joined(spark, sf0001):
+    table = jobs.session_feature_table(spark, sf0001, "2020-05", "2020-06")
+    stored = spark.read.parquet(*[f for f in table.inputFiles() if "/sessions-" in f])
+    assert {"visits_d1", "dwell_d2"} <= set(table.columns) and not {"visits_d1", "dwell_d2"} & set(stored.columns)
