@@ -86,3 +86,10 @@ def test_ingest_quarantines_bad_times(spark):
     assert row.sesn_id is None and row.login is True and row.new_visit is False
     reasons = {r.reason for r in spark.read.parquet(result.quarantine_path).collect()}
     assert reasons == {"bad_time"}
+
+
+def test_resumed_backfill_reads_no_view_again(spark, sf0001, tmp_path, monkeypatch):
+    with pytest.raises(StopRequested):
+        backfill_session_features(spark, sf0001, str(tmp_path), "2020-01", "2020-02", stop_after=1)
+    monkeypatch.setattr("churnwise.plans.jobs.valid_views", lambda *_: pytest.fail("views were read again"))
+    assert all(r["rows"] > 0 for r in backfill_session_features(spark, sf0001, str(tmp_path), "2020-01", "2020-02").collect())
