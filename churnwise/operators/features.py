@@ -11,6 +11,8 @@ from churnwise.session import materialize
 BLOCKS = [("visits", 1), ("visits", 2), ("dwell", 1), ("dwell", 2), ("exit", 1)]
 SCALED_FEATURES = ["page_count", "gap_days", "age", "age_gap", "assessments", "goal_rate", "tenure_days", "tier", "points"]
 MAX_SESSIONS = 30
+SEQUENCE_END = "2020-12"
+SEQUENCE_MONTHS = 2
 
 
 def feature_catalogue(clean_pages: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def align_feature_schema(wide: DataFrame, feature_names: list[str]) -> DataFrame
     return wide.select(*[F.col(f"`{c}`") for c in base], *padded)
 
 
-def session_sequences(sessions: DataFrame, end_month: str = "2020-12", window_months: int = 2,
+def session_sequences(sessions: DataFrame, end_month: str = SEQUENCE_END, window_months: int = SEQUENCE_MONTHS,
                       max_sessions: int = MAX_SESSIONS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each member's last ``max_sessions`` sessions of the trailing window, as one ordered list.
 

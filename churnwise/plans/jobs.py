@@ -604,10 +604,18 @@ def feature_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue(_clean_pages(spark, data_dir))
 
 
+def _sequence_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table of the months that sequences cover; a session's row depends on no other month's sessions."""
+    from churnwise.functions.dates import add_months
+    from churnwise.operators.features import SEQUENCE_END, SEQUENCE_MONTHS
+
+    return session_feature_table(spark, data_dir, add_months(SEQUENCE_END, 1 - SEQUENCE_MONTHS), SEQUENCE_END)
+
+
 def session_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwise.operators.features import session_sequences as seqs
 
-    return seqs(session_feature_table(spark, data_dir))
+    return seqs(_sequence_sessions(spark, data_dir))
 
 
 def scale_features(spark: SparkSession, data_dir: str, mode: str = "standard") -> DataFrame:
