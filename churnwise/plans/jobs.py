@@ -782,7 +782,7 @@ def churn_classifier_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_sequences_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwise.operators.features import session_sequences as sequences
 
-    return sequences(session_feature_table(spark, data_dir), extra=("visits_d1", "visits_d2"))
+    return sequences(_sequence_sessions(spark, data_dir), extra=("visits_d1", "visits_d2"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

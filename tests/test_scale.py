@@ -17,5 +17,5 @@ def test_sequences_build_sessions_of_their_months_only(spark, monkeypatch):
     table = spark.createDataFrame(session, "party_id long, month date, session_id string, session_date date, page_count long, gap_days int, "
                                            "points double, visits_d1 map<string,long>, visits_d2 map<string,long>")
     monkeypatch.setattr(jobs, "session_feature_table", lambda spark, data_dir, *months: asked.append(months) or table)
-    assert jobs.session_sequences(spark, "").first().n_sessions == 1
-    assert asked == [("2020-11", "2020-12")]
+    assert jobs.session_sequences(spark, "").first().n_sessions == jobs.session_sequences_features(spark, "").first().n_sessions == 1
+    assert asked == [("2020-11", "2020-12")] * 2
