@@ -30,6 +30,16 @@ def try_compact_timestamp(c) -> Column:
     return F.when(c.rlike(COMPACT_TIME_PATTERN), made)
 
 
+def compact_date(c) -> Column:
+    """Date of a valid 17-digit visit time, read from its text, which is cheaper than parsing the time once more.
+
+    As in the parsed time, a leap second belongs to the next minute.
+    """
+    c = _col(c)
+    day = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2)).try_cast("date")
+    return F.date_add(day, (F.substring(c, 9, 6) == "235960").cast("int"))
+
+
 def add_compact_millis(ts: Column, c) -> Column:
     """Adds the last three digits of a 17-digit visit time to its seconds-precision time."""
     return F.timestamp_add("MILLISECOND", F.substring(_col(c), 15, 3).try_cast("int"), ts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise import schemas
 from churnwise.functions.columns import yes_no_int
-from churnwise.functions.dates import add_compact_millis, month_date, month_prefix_range, months_between, strict_compact_timestamp, try_compact_timestamp
+from churnwise.functions.dates import add_compact_millis, compact_date, month_date, month_prefix_range, months_between, strict_compact_timestamp, try_compact_timestamp
 from churnwise.operators.pages import attach_page_categories
 
 UNTRACKED_SESSION = "#"
@@ -62,7 +62,7 @@ def clean_events(app_log: DataFrame, fmt: str = "compact", report: RowCountRepor
     checked = F.year(strict_compact_timestamp("vst_dtm"))
     kept = complete.where(~F.greatest(checked == 1970, F.col(session_col) == UNTRACKED_SESSION))
     ts = try_compact_timestamp("vst_dtm")
-    typed = kept.select(
+    return kept.select(
         "party_id",
         ts.alias("ts"),
         add_compact_millis(ts, "vst_dtm").alias("ts_full"),
@@ -73,8 +73,9 @@ def clean_events(app_log: DataFrame, fmt: str = "compact", report: RowCountRepor
         yes_no_int("new_vst_yn").alias("new_visit"),
         "tlcom_co_cd",
         "bounce_yn",
+        F.trunc(compact_date("vst_dtm"), "month").alias("month"),
+        compact_date("vst_dtm").alias("dt"),
     )
-    return typed.withColumn("month", F.trunc(F.to_date("ts"), "month")).withColumn("dt", F.to_date("ts"))
 
 
 def drop_invalid_events(app_log: DataFrame, session_col: str = "sesn_id") -> DataFrame:

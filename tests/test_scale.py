@@ -11,6 +11,13 @@ from churnwise.sources import ingest
 from tests import rows
 
 
+def test_dates_of_views_are_those_of_their_times(spark):
+    times = ["2020-02-29 23:59:59", "2021-01-31 23:59:60", "2020-12-31 23:59:60", "2020-03-01 00:00:60"]
+    views = events.clean_events(rows.app_log(spark, [(1, t, "P1", 1, "s") for t in times])).collect()
+    assert len(views) == 4
+    assert all(v.dt == v.ts.date() and v.month == v.ts.date().replace(day=1) for v in views)
+
+
 def test_sequences_build_sessions_of_their_months_only(spark, monkeypatch):
     asked = []
     session = [(1, dt.date(2020, 12, 1), "s", dt.date(2020, 12, 5), 2, 0, 1.0, {"a": 1}, {"b": 1})]
