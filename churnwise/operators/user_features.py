@@ -14,6 +14,7 @@ from churnwise.functions.columns import round_half_even
 from churnwise.operators.events import views_in_months
 from churnwise.operators.members import uninsured_members
 from churnwise.operators.pages import category_column, category_vocabulary, page_lookup
+from churnwise.session import materialize
 
 TRAFFIC_THRESHOLD = 50.0
 COHORT_START = "2020-06"
@@ -96,13 +97,14 @@ def user_month_features(views: DataFrame, page_codes: DataFrame, snapshot: DataF
     in the category (two places); dwell the mean dwell of the category's views after dropping the
     month's low-traffic pages (two places, 0 without views). Each is null on every row of a
     member-month with nothing categorised to count. Exits are taken before the traffic filter.
+    The views' sums per session and page are stored once, as traffic, exits and dwell all start from them.
     """
     cat = category_column(depth)
     vocab = category_vocabulary(page_codes, depth)
     scoped = views_in_months(views, start, end)
-    per_page = scoped.groupBy("party_id", "month", "session_id", "page_cd").agg(
+    per_page = materialize(scoped.groupBy("party_id", "month", "session_id", "page_cd").agg(
         F.count(F.lit(1)).alias("n"), F.sum("dwell").alias("dsum"), F.count("dwell").alias("dcnt"),
-        F.max("ts_full").alias("last_ts"))
+        F.max("ts_full").alias("last_ts")), "session-pages")
     lookup = page_lookup(page_codes).select("page_cd", "cat1", F.col("cat1" if depth == 1 else "cat2").alias("cat"))
     per_page = per_page.join(lookup, "page_cd", "left")
 

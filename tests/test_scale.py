@@ -26,3 +26,14 @@ def test_sequences_build_sessions_of_their_months_only(spark, monkeypatch):
     monkeypatch.setattr(jobs, "session_feature_table", lambda spark, data_dir, *months: asked.append(months) or table)
     assert jobs.session_sequences(spark, "").first().n_sessions == jobs.session_sequences_features(spark, "").first().n_sessions == 1
     assert asked == [("2020-11", "2020-12")] * 2
+
+
+def test_user_month_features_read_views_once(spark):
+    path = tempfile.mkdtemp(prefix="views-", dir="/tmp") + "/log"
+    rows.app_log(spark, [(1, "2021-01-05 10:00:00", "P1", 1, "s")]).write.parquet(path)
+    pages = rows.page_codes(spark, [("P1", "home", "start")])
+    snapshot = spark.createDataFrame([(1, dt.date(2020, 1, 1), "N")], "party_id long, signup date, insured string")
+    labels = spark.createDataFrame([(1, dt.date(2021, 1, 1), 0)], "party_id long, month date, class int")
+    out = user_features.user_month_features(events.clean_events(spark.read.parquet(path)), pages, snapshot, labels)
+    assert not [f for f in out.inputFiles() if path in f]  # what it needs of the views has been stored
+    assert [(r.category, r.visited, r.exit_share) for r in out.collect()] == [("home", 1, 100.0)]
