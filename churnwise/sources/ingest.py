@@ -40,7 +40,8 @@ def _write_split(marked: DataFrame, accepted_cols: list, raw_cols: list[str], pa
     read = Observation()
     accepted = marked.observe(read, F.count(F.lit(1)).alias("rows")).where(F.col("_reason").isNull()).select(*accepted_cols)
     rejected = marked.where(F.col("_reason").isNotNull()).select(*raw_cols, F.col("_reason").alias("reason"))
-    accepted.write.mode("overwrite").partitionBy(partition).parquet(table_path)
+    # Each task writes a part of one month of bounded size; writing as read, it would sort all the months that it holds.
+    accepted.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(table_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)
     spark = marked.sparkSession
     written = spark.read.parquet(table_path).count()

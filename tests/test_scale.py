@@ -37,3 +37,10 @@ def test_user_month_features_read_views_once(spark):
     out = user_features.user_month_features(events.clean_events(spark.read.parquet(path)), pages, snapshot, labels)
     assert not [f for f in out.inputFiles() if path in f]  # what it needs of the views has been stored
     assert [(r.category, r.visited, r.exit_share) for r in out.collect()] == [("home", 1, 100.0)]
+
+
+def test_ingestion_writes_each_month_by_itself(spark):
+    log = rows.app_log(spark, [(i, f"2021-0{1 + i % 2}-05 10:00:00", "P1", 1, "s") for i in range(32)]).repartition(8)
+    result = ingest.ingest_app_log(log, tempfile.mkdtemp(prefix="ingest-", dir="/tmp"))
+    assert result.rows_written == 32
+    assert len(spark.read.parquet(result.table_path).inputFiles()) == 2
