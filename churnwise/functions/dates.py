@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SENTINEL_DATE = 99991231  # "unknown" in the snapshot's date columns
-COMPACT_TIME_PATTERN = r"^[0-9]{17}$"
+COMPACT_TIME_PATTERN = r"^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9]([0-5][0-9]|60)[0-9]{3}$"  # its date is checked by parsing it
 COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
 
 
@@ -19,15 +19,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def try_compact_timestamp(c) -> Column:
-    """Seconds-precision visit time from the first 14 digits; null unless the text is a valid 17-digit time."""
+def _compact_day(c: Column) -> Column:
+    return F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2)).try_cast("date")
+
+
+def compact_timestamp(c, millis: bool = False) -> Column:
+    """Visit time of a valid 17-digit text, to the second or the millisecond.
+
+    The time of day is added to the date as a number, which is cheaper than building a time from its six parts.
+    """
     c = _col(c)
 
     def part(start: int, length: int) -> Column:
         return F.substring(c, start, length).try_cast("int")
 
-    made = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2))
-    return F.when(c.rlike(COMPACT_TIME_PATTERN), made)
+    minutes = part(9, 2) * 60 + part(11, 2)
+    unit, since_midnight = ("MILLISECOND", minutes * 60000 + part(13, 5)) if millis else ("SECOND", minutes * 60 + part(13, 2))
+    return F.timestamp_add(unit, since_midnight, _compact_day(c).cast("timestamp_ntz"))
+
+
+def try_compact_timestamp(c) -> Column:
+    """Seconds-precision visit time from the first 14 digits; null unless the text is a valid 17-digit time."""
+    c = _col(c)
+    return F.when(c.rlike(COMPACT_TIME_PATTERN), compact_timestamp(c))
 
 
 def compact_date(c) -> Column:
@@ -36,8 +50,7 @@ def compact_date(c) -> Column:
     As in the parsed time, a leap second belongs to the next minute.
     """
     c = _col(c)
-    day = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2)).try_cast("date")
-    return F.date_add(day, (F.substring(c, 9, 6) == "235960").cast("int"))
+    return F.date_add(_compact_day(c), (F.substring(c, 9, 6) == "235960").cast("int"))
 
 
 def add_compact_millis(ts: Column, c) -> Column:
@@ -45,10 +58,19 @@ def add_compact_millis(ts: Column, c) -> Column:
     return F.timestamp_add("MILLISECOND", F.substring(_col(c), 15, 3).try_cast("int"), ts)
 
 
+def _or_fail(value: Column, c: Column, what: str) -> Column:
+    return F.coalesce(value, F.raise_error(F.concat(F.lit(f"invalid {what}: "), F.coalesce(c, F.lit("null")))))
+
+
 def strict_compact_timestamp(c, what: str = "vst_dtm") -> Column:
     """As ``try_compact_timestamp`` but failing the job on an invalid value."""
+    return _or_fail(try_compact_timestamp(c), _col(c), what)
+
+
+def strict_compact_date(c, what: str = "vst_dtm") -> Column:
+    """As ``compact_date`` but failing the job unless the text is a valid 17-digit time."""
     c = _col(c)
-    return F.coalesce(try_compact_timestamp(c), F.raise_error(F.concat(F.lit(f"invalid {what}: "), F.coalesce(c, F.lit("null")))))
+    return _or_fail(F.when(c.rlike(COMPACT_TIME_PATTERN), compact_date(c)), c, what)
 
 
 def try_yyyymmdd(c) -> Column:

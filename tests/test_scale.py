@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from churnwise.functions import dates
 from churnwise.operators import events, user_features
 from churnwise.plans import jobs
 from churnwise.sources import ingest
@@ -18,6 +19,20 @@ def test_dates_of_views_are_those_of_their_times(spark):
     assert all(v.dt == v.ts.date() and v.month == v.ts.date().replace(day=1) for v in views)
 
 
+def test_times_of_views_are_checked_once(spark):
+    views = events.clean_events(rows.app_log(spark, [(1, "2021-01-05 10:00:00", "P1", 1, "s")]))
+    assert views._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
+def test_visit_times_are_valid_to_the_last_digit(spark):
+    times = {"20200229235959999": dt.datetime(2020, 2, 29, 23, 59, 59), "20201231235960001": dt.datetime(2021, 1, 1), "20200101000000000": dt.datetime(2020, 1, 1)}
+    wrong = ["20210229000000000", "20210101240000000", "20210101006000000", "20210101000061000", "2021010100000000", "2021010100000000x", "+2021010100000000", ""]
+    table = spark.createDataFrame([(t,) for t in [*times, *wrong]], "t string")
+    found = table.select("t", dates.try_compact_timestamp("t").alias("second"), dates.compact_timestamp("t", millis=True).alias("exact")).collect()
+    assert {r.t: r.second for r in found} == {**times, **dict.fromkeys(wrong)}
+    assert all(r.exact == times[r.t] + dt.timedelta(milliseconds=int(r.t[-3:])) for r in found if r.t in times)
+
+
 def test_sequences_build_sessions_of_their_months_only(spark, monkeypatch):
     asked = []
     session = [(1, dt.date(2020, 12, 1), "s", dt.date(2020, 12, 5), 2, 0, 1.0, {"a": 1}, {"b": 1})]
