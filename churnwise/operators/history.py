@@ -40,10 +40,9 @@ def member_state_history(member_days: DataFrame) -> DataFrame:
 
 def state_on(members: DataFrame, history: DataFrame, date: str) -> DataFrame:
     """``members`` (one row per ``party_id``) with ``tier`` as of their ``date``; null where no period covers it."""
-    periods = history.select("party_id", "valid_from", "valid_to", "tier")
+    periods = history.select(F.col("party_id").alias("_member"), "valid_from", "valid_to", "tier")
     covers = (F.col("valid_from") <= F.col(date)) & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col(date)))
-    found = members.join(periods, "party_id").where(covers).select("party_id", "tier")
-    return members.join(found, "party_id", "left")
+    return members.join(periods, (F.col("party_id") == F.col("_member")) & covers, "left").select(*members.columns, "tier")
 
 
 def session_state_as_of(sessions: DataFrame, member_day_features: DataFrame) -> DataFrame:
@@ -75,11 +74,13 @@ def churn_survival(labels: DataFrame, snapshot: DataFrame, history: DataFrame) -
     number = F.round(F.months_between("month", F.trunc("signup", "month"))).cast("int")
     counted = labels.join(snapshot.select("party_id", "signup"), "party_id").select(
         "party_id", "month", "class", number.alias("month_number")).where("month_number >= 0")
-    until_churn = Window.partitionBy("party_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    counted = counted.withColumn("_gone", F.max("class").over(until_churn)).where("_gone is null or _gone = 0")
-    first = counted.groupBy("party_id").agg(F.last_day(F.min("month")).alias("_entered"))
-    tiers = state_on(first, history, "_entered").select("party_id", "tier")
-    table = counted.join(tiers, "party_id").groupBy("tier", "month_number").agg(
+    # One row per member, with its few labels as a list, so that members are joined to their periods once and need no window.
+    members = counted.groupBy("party_id").agg(
+        F.last_day(F.min("month")).alias("entered"), F.min(F.when(F.col("class") == 1, F.col("month"))).alias("left"),
+        F.collect_list(F.struct("month", "month_number", "class")).alias("labels"))
+    until_churn = F.filter("labels", lambda label: F.col("left").isNull() | (label["month"] <= F.col("left")))
+    counted = state_on(members.select("party_id", "entered", until_churn.alias("labels")), history, "entered").select("tier", F.inline("labels"))
+    table = counted.groupBy("tier", "month_number").agg(
         F.count("*").alias("at_risk"), F.sum("class").cast("bigint").alias("churned"))
     earlier = Window.partitionBy("tier").orderBy("month_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stays = F.collect_list(1 - F.col("churned") / F.col("at_risk")).over(earlier)  # one value for each month since signup

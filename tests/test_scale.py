@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 
 from churnwise.functions import dates
-from churnwise.operators import events, user_features
+from churnwise.operators import events, history, user_features
 from churnwise.plans import jobs
 from churnwise.sources import ingest
 from tests import rows
@@ -33,6 +33,14 @@ def test_visit_times_are_valid_to_the_last_digit(spark):
     assert all(r.exact == times[r.t] + dt.timedelta(milliseconds=int(r.t[-3:])) for r in found if r.t in times)
 
 
+def test_survival_joins_members_once_to_each_table(spark):
+    labels = spark.createDataFrame([(1, dt.date(2020, 1, 1), 0)], "party_id long, month date, class int")
+    snapshot = spark.createDataFrame([(1, dt.date(2020, 1, 1))], "party_id long, signup date")
+    periods = spark.createDataFrame([(1, dt.date(2020, 1, 1), None, "Gold")], "party_id long, valid_from date, valid_to date, tier string")
+    plan = history.churn_survival(labels, snapshot, periods)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
+
+
 def test_sequences_build_sessions_of_their_months_only(spark, monkeypatch):
     asked = []
     session = [(1, dt.date(2020, 12, 1), "s", dt.date(2020, 12, 5), 2, 0, 1.0, {"a": 1}, {"b": 1})]
