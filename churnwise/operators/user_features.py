@@ -1,13 +1,13 @@
 """User-month features and page traffic.
 
 Everything here aggregates views before joining anything that grows with the member base:
-views are first reduced to one row per (member, month, session, page), and the insured filter,
+views are first reduced to one row per (member, month, page), and the insured filter,
 the page catalogue, the traffic threshold and the labels meet those reduced rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import round_half_even
@@ -88,6 +88,20 @@ def pages_per_session(views: DataFrame, snapshot: DataFrame, labels: DataFrame,
                          round_half_even(F.col("views") / F.col("sessions"), 1).alias("pages_per_session"))
 
 
+def visited_pages(views: DataFrame) -> DataFrame:
+    """party_id, month, page_cd, views, dwell, timed, exits: a member-month's views of each page and its sessions that ended there.
+
+    A session ends at its last view by ts_full, then page_cd, so a member-month has as many exits as sessions.
+    Views move once, to the task of their session.
+    """
+    session = ["party_id", "month", "session_id"]
+    per_page = views.repartition(*session).groupBy(*session, "page_cd").agg(
+        F.count(F.lit(1)).alias("views"), F.sum("dwell").alias("dwell"), F.count("dwell").alias("timed"), F.max("ts_full").alias("last_ts"))
+    latest_first = Window.partitionBy(*session).orderBy(F.desc("last_ts"), F.desc("page_cd"))
+    ended = per_page.withColumn("exits", (F.row_number().over(latest_first) == 1).cast("int"))
+    return ended.groupBy("party_id", "month", "page_cd").agg(*[F.sum(c).alias(c) for c in ("views", "dwell", "timed", "exits")])
+
+
 def user_month_features(views: DataFrame, page_codes: DataFrame, snapshot: DataFrame, labels: DataFrame,
                         depth: int = 1, start: str = "2020-01", end: str = "2021-02",
                         threshold: float = TRAFFIC_THRESHOLD) -> DataFrame:
@@ -97,55 +111,45 @@ def user_month_features(views: DataFrame, page_codes: DataFrame, snapshot: DataF
     in the category (two places); dwell the mean dwell of the category's views after dropping the
     month's low-traffic pages (two places, 0 without views). Each is null on every row of a
     member-month with nothing categorised to count. Exits are taken before the traffic filter.
-    The views' sums per session and page are stored once, as traffic, exits and dwell all start from them.
+    The views' sums per member-month and page are stored once. ``views`` may also be such a stored table
+    of ``visited_pages``, so that labels can be made from it too.
     """
-    cat = category_column(depth)
     vocab = category_vocabulary(page_codes, depth)
-    scoped = views_in_months(views, start, end)
-    per_page = materialize(scoped.groupBy("party_id", "month", "session_id", "page_cd").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("dwell").alias("dsum"), F.count("dwell").alias("dcnt"),
-        F.max("ts_full").alias("last_ts")), "session-pages")
+    by_page = views_in_months(views, start, end)
+    if "exits" not in views.columns:
+        by_page = materialize(visited_pages(by_page), "visited-pages")
     lookup = page_lookup(page_codes).select("page_cd", "cat1", F.col("cat1" if depth == 1 else "cat2").alias("cat"))
-    per_page = per_page.join(lookup, "page_cd", "left")
 
     # Traffic of each page in each month, among uninsured members: a page-month table.
-    visits = per_page.where(F.col("cat1").isNotNull()).select("party_id", "month", "page_cd").distinct()
-    visits = visits.join(uninsured_members(snapshot).select("party_id"), "party_id", "left_semi")
-    uv = visits.groupBy("page_cd", "month").agg(F.count(F.lit(1)).alias("uv"))
+    visits = by_page.select("party_id", "month", "page_cd").join(uninsured_members(snapshot).select("party_id"), "party_id", "left_semi")
+    uv = visits.groupBy("page_cd", "month").agg(F.count(F.lit(1)).alias("uv")).join(lookup.where(F.col("cat1").isNotNull()), "page_cd", "left_semi")
     low = uv.where(round_half_even(F.col("uv").cast("double"), 1) < F.lit(threshold)).select("page_cd", "month", F.lit(True).alias("low"))
-    per_page = per_page.join(low, ["page_cd", "month"], "left").withColumn("kept", F.col("low").isNull())
-
-    sessions = per_page.groupBy("party_id", "month", "session_id").agg(
-        F.sum("n").alias("n"), F.max_by("cat", F.struct("last_ts", "page_cd")).alias("exit_cat"))
-    totals = sessions.groupBy("party_id", "month").agg(
-        F.sum("n").alias("views"), F.count(F.lit(1)).alias("sessions"),
-        F.count("exit_cat").alias("exits_total"))
-    exits = (sessions.where(F.col("exit_cat").isNotNull()).groupBy("party_id", "month", "exit_cat")
-             .agg(F.count(F.lit(1)).alias("exits"))
-             .groupBy("party_id", "month")
-             .agg(F.map_from_entries(F.collect_list(F.struct("exit_cat", "exits"))).alias("exit_map")))
-    cats = (per_page.where(F.col("cat").isNotNull()).groupBy("party_id", "month", "cat")
-            .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("kept"), F.col("dsum"))).alias("dsum"),
-                 F.sum(F.when(F.col("kept"), F.col("dcnt"))).alias("dcnt"))
-            .groupBy("party_id", "month")
-            .agg(F.map_from_entries(F.collect_list(F.struct("cat", F.struct("n", "dsum", "dcnt")))).alias("cat_map"),
-                 F.sum("dcnt").alias("kept_views")))
-
-    mm = (totals.join(labels.select("party_id", "month", "class"), ["party_id", "month"], "inner")
-          .join(exits, ["party_id", "month"], "left").join(cats, ["party_id", "month"], "left"))
+    low = materialize(low, "low-traffic-pages")  # stored, its size is known and it is broadcast
+
+    # Joined by member-month, rows stay in their task for both sums.
+    labelled = by_page.join(labels.select("party_id", "month", "class"), ["party_id", "month"], "inner")
+    per_page = labelled.join(lookup, "page_cd", "left").join(low, ["page_cd", "month"], "left")
+    kept = F.col("low").isNull()
+    cats = per_page.groupBy("party_id", "month", "class", "cat").agg(
+        F.sum("views").alias("views"), F.sum("exits").alias("exits"),
+        F.sum(F.when(kept, F.col("dwell"))).alias("dsum"), F.sum(F.when(kept, F.col("timed"))).alias("dcnt"))
+    categorised = F.col("cat").isNotNull()
+    mean_dwell = F.coalesce(round_half_even(F.col("dsum") / F.col("dcnt"), 2), F.lit(0.0)).alias("dwell")
+    mm = cats.groupBy("party_id", "month", "class").agg(
+        F.sum("views").alias("views"), F.sum("exits").alias("sessions"),
+        F.sum(F.when(categorised, F.col("exits"))).alias("exits_total"), F.sum(F.when(categorised, F.col("dcnt"))).alias("kept_views"),
+        F.map_from_entries(F.collect_list(F.when(categorised, F.struct("cat", F.struct("exits", mean_dwell))))).alias("cat_map"))
     vocab_array = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
-    rows = mm.select("*", F.explode(vocab_array).alias("category"))
+    rows = mm.select(
+        "party_id", "month", "class", round_half_even(F.col("views") / F.col("sessions"), 1).alias("pages_per_session"),
+        "exits_total", "kept_views", "cat_map", F.explode(vocab_array).alias("category"))
     entry = F.element_at(F.col("cat_map"), F.col("category"))
-    any_categorised = F.col("cat_map").isNotNull()
-    visited = F.when(any_categorised, F.when(entry.isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-    exits_c = F.coalesce(F.element_at(F.col("exit_map"), F.col("category")), F.lit(0))
-    exit_share = F.when(F.col("exits_total") > 0, round_half_even(F.lit(100.0) * exits_c / F.col("exits_total"), 2))
-    mean_dwell = F.coalesce(round_half_even(entry["dsum"] / entry["dcnt"], 2), F.lit(0.0))
-    dwell = F.when(F.coalesce(F.col("kept_views"), F.lit(0)) > 0, mean_dwell)
-    return rows.select(
-        "party_id", "month", "category", "class",
-        round_half_even(F.col("views") / F.col("sessions"), 1).alias("pages_per_session"),
-        visited.cast("int").alias("visited"), exit_share.alias("exit_share"), dwell.alias("dwell"))
+    visited = F.when(F.size("cat_map") > 0, entry.isNotNull().cast("int"))
+    exit_share = F.when(F.col("exits_total") > 0, round_half_even(
+        F.lit(100.0) * F.coalesce(entry["exits"], F.lit(0)) / F.col("exits_total"), 2))
+    dwell = F.when(F.col("kept_views") > 0, F.coalesce(entry["dwell"], F.lit(0.0)))
+    return rows.select("party_id", "month", "category", "class", "pages_per_session",
+                       visited.alias("visited"), exit_share.alias("exit_share"), dwell.alias("dwell"))
 
 
 def user_month_features_wide(long_form: DataFrame, vocab: list[str], depth: int = 1) -> DataFrame:

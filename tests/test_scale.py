@@ -62,6 +62,14 @@ def test_user_month_features_read_views_once(spark):
     assert [(r.category, r.visited, r.exit_share) for r in out.collect()] == [("home", 1, 100.0)]
 
 
+def test_visited_pages_hold_exits_of_their_sessions(spark):
+    views = events.clean_events(rows.app_log(spark, [
+        (1, "2021-01-05 10:00:00", "P1", 4, "a"), (1, "2021-01-05 10:00:09", "P1", 5, "a"), (1, "2021-01-05 10:00:09", "P2", 6, "a"),
+        (1, "2021-01-06 10:00:00", "P1", 7, "b"), (2, "2021-01-06 10:00:00", "P1", 8, "b")]))
+    found = {(r.party_id, r.page_cd): (r.views, r.dwell, r.timed, r.exits) for r in user_features.visited_pages(views).collect()}
+    assert found == {(1, "P1"): (3, 16.0, 3, 1), (1, "P2"): (1, 6.0, 1, 1), (2, "P1"): (1, 8.0, 1, 1)}
+
+
 def test_ingestion_writes_each_month_by_itself(spark):
     log = rows.app_log(spark, [(i, f"2021-0{1 + i % 2}-05 10:00:00", "P1", 1, "s") for i in range(32)]).repartition(8)
     result = ingest.ingest_app_log(log, tempfile.mkdtemp(prefix="ingest-", dir="/tmp"))
