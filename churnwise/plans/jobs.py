@@ -427,11 +427,19 @@ def user_month_features(spark: SparkSession, data_dir: str, depth: int = 1) -> D
     return monthly_output(user_month_feature_table(spark, data_dir, depth), f"user-month-features-{depth}")
 
 
+def visited_page_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pages of every member-month with a label, and of the month after, from which labels are made."""
+    from churnwise.operators.user_features import visited_pages
+
+    views = events.views_in_months(valid_views(spark, data_dir), labels.LABEL_START, SNAPSHOT_MONTH)
+    return materialize(visited_pages(views), "visited-pages")
+
+
 def user_month_feature_table(spark: SparkSession, data_dir: str, depth: int = 1) -> DataFrame:
     from churnwise.operators.user_features import user_month_features as umf
 
-    return umf(valid_views(spark, data_dir), tables.read_page_codes(spark, data_dir), snapshot(spark, data_dir),
-               churn_label_table(spark, data_dir), depth)
+    visited, snap = visited_page_table(spark, data_dir), snapshot(spark, data_dir)
+    return umf(visited, tables.read_page_codes(spark, data_dir), snap, labels.churn_labels(visited, snap), depth)
 
 
 def page_monthly_uv_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,18 @@ def test_visited_pages_hold_exits_of_their_sessions(spark):
     assert found == {(1, "P1"): (3, 16.0, 3, 1), (1, "P2"): (1, 6.0, 1, 1), (2, "P1"): (1, 8.0, 1, 1)}
 
 
+def _count_log_reads(monkeypatch):
+    reads, read = [], jobs.valid_views
+    monkeypatch.setattr(jobs, "valid_views", lambda *a, **k: reads.append(a) or read(*a, **k))
+    return reads
+
+
+def test_user_month_features_and_labels_share_one_read_of_the_log(spark, sf0001, monkeypatch):
+    reads = _count_log_reads(monkeypatch)
+    assert jobs.user_month_feature_table(spark, sf0001).where("class is not null").count() > 0
+    assert len(reads) == 1
+
+
 def test_ingestion_writes_each_month_by_itself(spark):
     log = rows.app_log(spark, [(i, f"2021-0{1 + i % 2}-05 10:00:00", "P1", 1, "s") for i in range(32)]).repartition(8)
     result = ingest.ingest_app_log(log, tempfile.mkdtemp(prefix="ingest-", dir="/tmp"))
