@@ -46,7 +46,9 @@ def _visited(cat: str):
 def _block_map(vocab: list[str], visited: str, measure: str, zero):
     """A measure of every category of the vocabulary, 0 where the session has none."""
     empty = F.map_from_arrays(F.array(*[F.lit(v) for v in vocab]).cast("array<string>"), F.array_repeat(zero, len(vocab)))
-    return F.transform_values(empty, lambda category, none: F.coalesce(F.element_at(visited, category)[measure], none))
+    # In an array of one, ``visited`` is worked out once for a session and not once for each category.
+    return F.transform(F.array(visited), lambda found: F.transform_values(
+        empty, lambda category, none: F.coalesce(F.element_at(found, category)[measure], none)))[0]
 
 
 def session_totals(views: DataFrame, clean_pages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 
 from churnwise.functions import dates
-from churnwise.operators import events, history, user_features
+from churnwise.operators import events, history, sessions, user_features
 from churnwise.plans import jobs
 from churnwise.sources import ingest
 from tests import rows
@@ -82,6 +82,14 @@ def test_user_month_features_and_labels_share_one_read_of_the_log(spark, sf0001,
     assert len(reads) == 1
 
 
+def test_visited_categories_are_summed_once_for_a_session(spark):
+    session = spark.createDataFrame([(2, [("home", "main", 2, 6.0, 2)])], "page_count long, pairs array<struct<cat1:string,cat2:string,views:long,dwell:double,timed:long>>")
+    visits = sessions.with_category_blocks(session, ["home", "reward"], ["main"]).select("visits_d1")
+    assert visits.first().visits_d1 == {"home": 2, "reward": 0}
+    each_category = visits._jdf.queryExecution().optimizedPlan().toString().split("transform_values(")[1]
+    assert "aggregate(" not in each_category
+
+
 def test_ingestion_writes_each_month_by_itself(spark):
     log = rows.app_log(spark, [(i, f"2021-0{1 + i % 2}-05 10:00:00", "P1", 1, "s") for i in range(32)]).repartition(8)
     result = ingest.ingest_app_log(log, tempfile.mkdtemp(prefix="ingest-", dir="/tmp"))
