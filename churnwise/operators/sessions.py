@@ -184,6 +184,7 @@ def session_features(behaviour_with_class: DataFrame, member_day_features: DataF
     with_day = attach_member_day(behaviour_with_class, member_day_features)
     with_points = attach_daily_points(with_day, points)
     if codes is None:
+        with_points = materialize(with_points, "sessions-with-days")  # read twice: for the codes and for the rows
         codes = materialize(category_codes(with_points), "codes")  # a few rows; stored, their size is known and they are broadcast
     coded = apply_category_codes(with_points, codes, "gender_cd", "gender_code")
     coded = apply_category_codes(coded, codes, "push_alarm_yn", "push_code")

@@ -90,6 +90,18 @@ def test_visited_categories_are_summed_once_for_a_session(spark):
     assert "aggregate(" not in each_category
 
 
+def test_session_features_join_sessions_once(spark):
+    path = tempfile.mkdtemp(prefix="sessions-", dir="/tmp") + "/sessions"
+    day = dt.date(2021, 1, 5)
+    spark.createDataFrame([(1, day.replace(day=1), "s", day, 0)], "party_id long, month date, session_id string, session_date date, class int").write.parquet(path)
+    state = spark.createDataFrame([(1, day, 40, 41, 1, 0, 0.5, 9, 1, "F", "Y")], "party_id long, dt date, age int, health_age int, age_gap int, assessments int, "
+                                  "goal_rate double, tenure_days int, tier int, gender_cd string, push_alarm_yn string")
+    points = spark.createDataFrame([(1, day, 7.0)], "party_id long, applied date, points double")
+    out = sessions.session_features(spark.read.parquet(path), state, points)
+    assert not [f for f in out.inputFiles() if path in f]  # the joined rows have been stored, for the codes and for the result
+    assert [(r.points, r.gender_code, r.push_code) for r in out.collect()] == [(7.0, 0, 0)]
+
+
 def test_ingestion_writes_each_month_by_itself(spark):
     log = rows.app_log(spark, [(i, f"2021-0{1 + i % 2}-05 10:00:00", "P1", 1, "s") for i in range(32)]).repartition(8)
     result = ingest.ingest_app_log(log, tempfile.mkdtemp(prefix="ingest-", dir="/tmp"))
