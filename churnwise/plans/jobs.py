@@ -774,8 +774,9 @@ def churn_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwise.operators.user_features import user_month_features as features
 
     pages_ = tables.read_page_codes(spark, data_dir)
-    label_table = materialize(churn_label_table(spark, data_dir), "churn-labels")
-    long_form = features(valid_views(spark, data_dir), pages_, snapshot(spark, data_dir), label_table)
+    visited, snap = visited_page_table(spark, data_dir), snapshot(spark, data_dir)
+    label_table = materialize(labels.churn_labels(visited, snap), "churn-labels")
+    long_form = features(visited, pages_, snap, label_table)
     rows, names = feature_rows(long_form, pages.category_vocabulary(pages_, 1),
                                members.member_day_features(tables.read_member_days(spark, data_dir)))
     return materialize(score_folds(materialize(rows, "churn-features"), names, folds(label_table)), "churn-fold-scores")

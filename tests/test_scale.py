@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 
 from churnwise.functions import dates
-from churnwise.operators import events, history, sessions, user_features
+from churnwise.operators import events, history, model, sessions, user_features
 from churnwise.plans import jobs
 from churnwise.sources import ingest
 from tests import rows
@@ -82,6 +82,13 @@ def test_user_month_features_and_labels_share_one_read_of_the_log(spark, sf0001,
     assert len(reads) == 1
 
 
+def test_folds_read_the_log_once(spark, sf0001, monkeypatch):
+    reads = _count_log_reads(monkeypatch)
+    monkeypatch.setattr(model, "score_folds", lambda rows, names, folds: folds)
+    assert jobs.churn_fold_scores(spark, sf0001).count() > 0
+    assert len(reads) == 1
+
+
 def test_visited_categories_are_summed_once_for_a_session(spark):
     session = spark.createDataFrame([(2, [("home", "main", 2, 6.0, 2)])], "page_count long, pairs array<struct<cat1:string,cat2:string,views:long,dwell:double,timed:long>>")
     visits = sessions.with_category_blocks(session, ["home", "reward"], ["main"]).select("visits_d1")
